@@ -40,3 +40,33 @@ def period_sql(col: str = "periodo") -> str:
 def period_end_cutoff_sql(p: str = "periodo") -> str:
     return (f"(CASE {p} % 100 WHEN 0 THEN make_date({p} // 100, 4, 15) "
             f"WHEN 1 THEN make_date({p} // 100, 8, 15) ELSE make_date({p} // 100 + 1, 1, 15) END)")
+
+
+def creation_ts_sql(date_col: str = "creation_date", time_col: str = "creation_time") -> str:
+    """Event timestamp from a date and an ``HHmmss`` / ``HH:mm:ss`` text; null when invalid."""
+    digits = f"replace({time_col}, ':', '')"
+    hh, mm, ss = (f"TRY_CAST(substr({digits}, {i}, 2) AS INTEGER)" for i in (1, 3, 5))
+    valid = (f"(regexp_full_match({time_col}, '[0-9]{{6}}') OR regexp_full_match({time_col}, '[0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}'))"
+             f" AND {hh} <= 23 AND {mm} <= 59 AND {ss} <= 59")
+    return (f"(CASE WHEN {date_col} IS NOT NULL AND {valid} THEN make_timestamp(year({date_col}), "
+            f"month({date_col}), day({date_col}), {hh}, {mm}, {ss}) END)")
+
+
+def latest_events_cte() -> str:
+    """CTEs ``v`` (latest version per pk) and ``e`` (with creation_ts and day, time known)."""
+    return f"""
+v AS (SELECT * FROM transfers QUALIFY row_number() OVER (PARTITION BY pk ORDER BY last_modified DESC) = 1),
+e AS (SELECT *, CAST(creation_ts AS DATE) AS d FROM (SELECT *, {creation_ts_sql()} AS creation_ts FROM v)
+      WHERE creation_ts IS NOT NULL)"""
+
+
+def frame_sql(n: int, a: str = "a", b: str = "b") -> str:
+    """Row ``b`` lies in the trailing n-day frame of row ``a``."""
+    return (f"({b}.d >= {a}.d - {n - 1} AND ({b}.d < {a}.d OR {b}.creation_ts < {a}.creation_ts "
+            f"OR ({b}.creation_ts = {a}.creation_ts AND {b}.pk <= {a}.pk)))")
+
+
+def frame_join_sql(key_eq: str, span: int = 90) -> str:
+    """Pairs (a, b) of the same key with b at or before a within ``span`` days."""
+    before = "(b.d < a.d OR b.creation_ts < a.creation_ts OR (b.creation_ts = a.creation_ts AND b.pk <= a.pk))"
+    return f"FROM e a JOIN e b ON {key_eq} AND b.d BETWEEN a.d - {span - 1} AND a.d AND {before}"

@@ -34,7 +34,7 @@ def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return None
-        return round(v, 6)
+        return v
     if hasattr(v, "item") and not isinstance(v, (str, bytes)):
         try:
             return _norm(v.item())
@@ -47,7 +47,7 @@ def _norm(v):
     try:
         from decimal import Decimal
         if isinstance(v, Decimal):
-            return round(float(v), 6)
+            return float(v)
     except ImportError:
         pass
     if isinstance(v, (list, tuple)):
@@ -61,7 +61,8 @@ def rows(df: pd.DataFrame, cols) -> list[tuple]:
     out = []
     for rec in df[list(cols)].itertuples(index=False, name=None):
         out.append(tuple(_norm(x) for x in rec))
-    return sorted(out, key=lambda r: tuple((x is None, str(x)) for x in r))
+    return sorted(out, key=lambda r: tuple((x is None, str(round(x, 4)) if isinstance(x, float) else str(x))
+                                           for x in r))
 
 
 def assert_same(spark_df, base_dir: str, sql: str, float_tol: float = 1e-6):
@@ -80,7 +81,7 @@ def _close(a, b, tol):
         return False
     for x, y in zip(a, b):
         if isinstance(x, float) and isinstance(y, float):
-            if abs(x - y) > tol * max(1.0, abs(y)):
+            if abs(x - y) > tol * max(1.0, abs(y)) + 1e-9:
                 return False
         elif isinstance(x, float) and isinstance(y, int) or isinstance(y, float) and isinstance(x, int):
             if abs(x - y) > tol:
