@@ -340,3 +340,21 @@ def build_clean_term_withdrawals(spark: SparkSession, base_dir: str) -> DataFram
 
 def build_clean_course_withdrawals(spark: SparkSession, base_dir: str) -> DataFrame:
     return clean_course_withdrawals(load(spark, base_dir, "course_withdrawals"))
+
+
+def build_refresh_period(spark: SparkSession, base_dir: str, period: int | None = None) -> DataFrame:
+    """Build the billing silver table, then recompute and replace one period.
+
+    The silver table is written partitioned by period under the checkpoint
+    root; the refresh rewrites only the chosen period (default: the latest)
+    and leaves the others as written.
+    """
+    from pitlake.session import scratch_path
+    from pitlake.sources.parquet_io import refresh_period, write_partitioned
+    silver = scratch_path(spark, "billing-silver")
+    lines = clean_billing(load(spark, base_dir, "billing"))
+    write_partitioned(lines, silver)
+    if period is None:
+        period = spark.read.parquet(silver).agg(F.max("periodo")).first()[0]
+    refresh_period(clean_billing(load(spark, base_dir, "billing")), silver, period)
+    return spark.read.parquet(silver)

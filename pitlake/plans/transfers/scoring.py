@@ -282,3 +282,21 @@ d AS (SELECT e.transaction_amount, pv.f1d, pv.f7d, pv.f30d, pv.f90d FROM e JOIN
 
 
 FEATURE_CORRELATION_SQL = _feature_correlation_sql()
+
+
+def build_append_predictions(spark: SparkSession, base_dir: str, model_version: str = "compact-1") -> DataFrame:
+    """Append scored transfers (with overrides) to a prediction table partitioned by run and version."""
+    from pitlake.sources.jdbc import append_predictions_parquet
+    events = _events(spark, base_dir)
+    model, _ = fit_compact_model(events)
+    scored = score_isolation_forest(spark, model, compact_features(events), ["pk"]).select(
+        "pk", F.col("outlier").alias("prediction"),
+        risk_score(F.col("decision"), model.score_min, model.score_max).alias("score"))
+    flags = watchlist_flags(events.select(*DESCRIPTIVE_COLUMNS, "debtor_type_person"),
+                            load(spark, base_dir, "watch_list"))
+    rows = apply_overrides(scored.join(flags, "pk")).drop("debtor_listed", "creditor_listed")
+    path = scratch_path(spark, "predictions")
+    append_predictions_parquet(rows, model_version, path)
+    # Re-running the same run and version replaces its partition, never duplicates.
+    append_predictions_parquet(rows, model_version, path)
+    return spark.read.parquet(path)

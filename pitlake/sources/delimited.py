@@ -22,9 +22,10 @@ def file_encodings(spark: SparkSession, path: str) -> DataFrame:
 
     One distributed pass over the lines; the result has one row per file.
     """
-    lines = spark.read.text(path).select(F.col("_metadata.file_path").alias("file"), "value")
+    lines = spark.read.option("recursiveFileLookup", "true").text(path).select(
+        F.col("_metadata.file_path").alias("file"), "value")
     return lines.groupBy("file").agg(F.bool_and(F.is_valid_utf8("value")).alias("_utf8")).select(
-        "file", F.when("_utf8", F.lit("UTF-8")).otherwise(F.lit(FALLBACK_ENCODING)).alias("encoding"))
+        "file", F.when(F.col("_utf8"), F.lit("UTF-8")).otherwise(F.lit(FALLBACK_ENCODING)).alias("encoding"))
 
 
 def _first_line(spark: SparkSession, file: str, encoding: str) -> str:
@@ -52,10 +53,13 @@ def _read_group(spark: SparkSession, files: list[str], header: list[str], encodi
           .option("mode", "PERMISSIVE").option("columnNameOfCorruptRecord", "_corrupt")
           .schema(schema).csv(files))
     # Rows with more fields than the header are skipped; short rows stay padded with nulls.
-    too_long = F.col("_corrupt").isNotNull() & (_field_count(F.col("_corrupt")) > len(header))
+    # The test also reads a data column: Spark refuses plans that read only
+    # the corrupt-record column from a raw CSV scan.
+    too_long = F.col("_corrupt").isNotNull() & (
+        _field_count(F.coalesce(F.col("_corrupt"), F.col("c0"))) > len(header))
     df = df.where(~too_long)
     return df.select(*[F.col(f"c{i}").alias(h) for i, h in enumerate(header)],
-                     F.col("_metadata.file_name").alias("_file"))
+                     F.col("_metadata.file_path").alias("_file"))
 
 
 def read_delimited(spark: SparkSession, path: str) -> list[tuple[list[str], DataFrame]]:
@@ -68,7 +72,8 @@ def read_delimited(spark: SparkSession, path: str) -> list[tuple[list[str], Data
     enc = file_encodings(spark, path).collect()  # one row per file
     groups: dict[tuple[tuple[str, ...], str], list[str]] = {}
     for row in enc:
-        header = tuple(h.strip() for h in _first_line(spark, row["file"], row["encoding"]).split(SEPARATOR))
+        header = tuple(h.strip().strip('"').strip()
+                       for h in _first_line(spark, row["file"], row["encoding"]).split(SEPARATOR))
         groups.setdefault((header, row["encoding"]), []).append(row["file"])
     return [(list(h), _read_group(spark, files, list(h), e)) for (h, e), files in sorted(groups.items())]
 
@@ -98,6 +103,21 @@ def conform_headers(groups: Sequence[tuple[list[str], DataFrame]], aliases: Mapp
 
 
 def periods_from_files(df: DataFrame, file_col: str = "_file") -> DataFrame:
-    """Distinct periods named by ``YYYYTT.csv`` files."""
-    name = F.regexp_extract(F.col(file_col), r"([0-9]{6})\.[A-Za-z]+$", 1)
+    """Distinct periods named by ``YYYYTT.csv`` files (or folders of that name)."""
+    name = F.regexp_extract(F.col(file_col), r"(?:^|/)([0-9]{6})\.csv(?:/|$)", 1)
     return df.select(parse_period(name).alias("periodo")).where("periodo IS NOT NULL").distinct()
+
+
+# Header aliases of the billing extract: delivered name (any case, with or
+# without a leading "#") to canonical name.
+BILLING_HEADER_ALIASES = {
+    "periodo": "periodo", "codigo_periodo": "periodo",
+    "cod_alumno": "cod_alumno", "codigo_alumno": "cod_alumno",
+    "tipo_documento": "tipo_documento", "tipo_doc": "tipo_documento",
+}
+BILLING_REQUIRED = ("periodo", "cod_alumno", "tipo_documento", "cod_documento", "monto")
+
+
+def read_billing_extracts(spark: SparkSession, path: str) -> tuple[DataFrame | None, list]:
+    """Delivered billing files to one text table with canonical headers, plus rejected files."""
+    return conform_headers(read_delimited(spark, path), BILLING_HEADER_ALIASES, BILLING_REQUIRED)
