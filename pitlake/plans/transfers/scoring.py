@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from pitlake.functions.text import slug
 from pitlake.functions.timeparts import cyclic_columns
+from pitlake.operators.attribution import attribution_long, feature_ranking, forest_attribution
 from pitlake.operators.contract import align_features
 from pitlake.operators.forest import (
     IsolationForestModel, fit_isolation_forest, risk_score, save_model, score_isolation_forest,
@@ -197,6 +198,22 @@ def build_forest_predict(spark: SparkSession, base_dir: str) -> DataFrame:
     return score_isolation_forest(spark, model, feats, ["pk"]).select("pk", "decision", "outlier")
 
 
+def build_feature_attribution(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per transfer and compact-model feature: Shapley value of the forest's path length.
+
+    Each row also carries the feature's mean absolute value over all
+    transfers and its rank (1 = most influential).  The ranking has one row
+    per model feature, so it is broadcast back by feature.
+    """
+    events = _events(spark, base_dir)
+    model, _ = fit_compact_model(events)
+    wide = forest_attribution(spark, model, compact_features(events), ["pk"]).persist(StorageLevel.MEMORY_AND_DISK)
+    long = attribution_long(wide, model.features)
+    ranking = feature_ranking(long)
+    return long.join(F.broadcast(ranking), "feature").select("pk", "feature", "shap_value", "mean_abs_shap",
+                                                             "importance_rank")
+
+
 def build_risk_score(spark: SparkSession, base_dir: str) -> DataFrame:
     events = _events(spark, base_dir)
     model, _ = fit_compact_model(events)
