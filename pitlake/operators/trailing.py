@@ -28,7 +28,6 @@ running sum of "new today" flags.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -36,16 +35,23 @@ from pyspark.sql import functions as F
 DEFAULT_DAYS = (1, 7, 30, 90)
 
 
-def _null_safe_on(left: DataFrame, right: DataFrame, cols: Sequence[str]) -> Column:
-    return reduce(lambda a, b: a & b, [left[c].eqNullSafe(right[c]) for c in cols])
+def grouping_keys(df: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, list[str]]:
+    """Non-null stand-ins for nullable key columns (null stays a group of its own).
 
-
-def _join_on(left: DataFrame, right: DataFrame, cols: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join on ``cols`` where null matches null, keeping one copy of the keys."""
-    r = right.select(*[F.col(c).alias(f"_r_{c}") for c in cols],
-                     *[c for c in right.columns if c not in cols])
-    cond = reduce(lambda a, b: a & b, [F.col(c).eqNullSafe(F.col(f"_r_{c}")) for c in cols])
-    return left.join(r, cond, how).drop(*[f"_r_{c}" for c in cols])
+    Windows and joins then use plain equality on the same columns, so a join
+    reuses the hash partitioning of the window before it instead of
+    re-shuffling on null-safe key expressions.  Keys Spark already knows to
+    be non-null are used as they are.
+    """
+    out = []
+    for k in keys:
+        if df.schema[k].nullable:
+            g = f"_g_{k}"
+            df = df.withColumn(g, F.coalesce(F.concat(F.lit("="), F.col(k).cast("string")), F.lit("null")))
+            out.append(g)
+        else:
+            out.append(k)
+    return df, out
 
 
 def with_day_and_minute(events: DataFrame, ts: str) -> DataFrame:
@@ -59,15 +65,17 @@ def trailing_sums(events: DataFrame, keys: Sequence[str], values: Mapping[str, C
                   keep: Sequence[str] = ()) -> DataFrame:
     """Sum of each value over each event's trailing N-day frame, for N in ``days``.
 
-    Returns one row per event: ``pk``, the ``keep`` columns and
-    ``{name}_{N}d`` per value and N.  Null values add nothing.
+    Returns one row per event with a timestamp: ``pk``, the ``keep``
+    columns and ``{name}_{N}d`` per value and N.  Null values add nothing;
+    a null key is a group of its own.
     """
-    keys = list(keys)
     names = list(values)
     vcols = [f"_v{i}" for i in range(len(names))]
+    base = events.where(F.col(ts).isNotNull())
+    base, keys = grouping_keys(base, keys)
     extra = [c for c in keep if c not in keys and c not in (pk, "_day", "_min")]
     ev = with_day_and_minute(
-        events.select(pk, ts, *keys, *extra, *[values[n].alias(v) for n, v in zip(names, vcols)]), ts)
+        base.select(pk, ts, *keys, *extra, *[values[n].alias(v) for n, v in zip(names, vcols)]), ts)
     zero = F.lit(0)
     mins = ev.groupBy(*keys, "_day", "_min").agg(*[F.sum(v).alias(v) for v in vcols])
     wm = Window.partitionBy(*keys, "_day").orderBy("_min").rowsBetween(Window.unboundedPreceding, -1)
@@ -79,12 +87,15 @@ def trailing_sums(events: DataFrame, keys: Sequence[str], values: Mapping[str, C
         prior_days = daily.select(*keys, "_day", *[
             F.coalesce(F.sum(v).over(wd.rangeBetween(-(n - 1), -1)), zero).alias(f"{v}_d{n}")
             for v in vcols for n in long_days])
-        prior = _join_on(prior, prior_days, keys + ["_day"])
+        prior = prior.join(prior_days.hint("merge"), keys + ["_day"])
     wr = (Window.partitionBy(*keys, "_day", "_min").orderBy(ts, pk)
           .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     run = ev.select(pk, *keys, *extra, "_day", "_min",
                     *[F.coalesce(F.sum(v).over(wr), zero).alias(f"{v}_r") for v in vcols])
-    j = _join_on(run, prior, keys + ["_day", "_min"])
+    # Both sides grow with the events and are hash-partitioned on these keys
+    # already, so a sort-merge join moves neither; a size estimate taken
+    # before an explode must not turn it into a broadcast.
+    j = run.join(prior.hint("merge"), keys + ["_day", "_min"])
     out = []
     for name, v in zip(names, vcols):
         today = F.col(f"{v}_r") + F.col(f"{v}_m")
@@ -101,8 +112,8 @@ def trailing_distinct(events: DataFrame, keys: Sequence[str], item: str,
 
     Returns ``pk`` and ``{name}_{N}d`` for each N.
     """
-    keys = list(keys)
-    ev = with_day_and_minute(events.select(pk, ts, *keys, item), ts)
+    base, keys = grouping_keys(events.where(F.col(ts).isNotNull()), keys)
+    ev = with_day_and_minute(base.select(pk, ts, *keys, item), ts)
     firsts = (ev.where(F.col(item).isNotNull()).groupBy(*keys, item, "_day")
               .agg(F.min(F.struct(F.col(ts).alias("t"), F.col(pk).alias("p"))).alias("_first")))
     w = Window.partitionBy(*keys, item).orderBy("_day")
@@ -134,7 +145,7 @@ def trailing_distinct(events: DataFrame, keys: Sequence[str], item: str,
     today = trailing_sums(ev2, keys, {f"_n{n}": F.col(f"_n{n}") for n in days}, days=(1,), ts=ts, pk=pk,
                           keep=list(keys) + ["_day"])
     if long_days:
-        today = _join_on(today, earlier, keys + ["_day"], "left")
+        today = today.join(earlier.hint("merge"), keys + ["_day"], "left")
     out = []
     for n in days:
         c = F.col(f"_n{n}_1d")

@@ -89,30 +89,40 @@ def habit_attribute_sets(attrs=HABIT_ATTRIBUTES) -> list[tuple[str, ...]]:
     return [(a,) for a in attrs] + list(combinations(attrs, 2))
 
 
-def habit_ratios(events: DataFrame, attrs=HABIT_ATTRIBUTES, days: int = HABIT_DAYS) -> DataFrame:
-    """Share of the payer's frame events sharing this event's value(s), per attribute set.
-
-    Ordinary transfers only; rows with a null attribute are dropped from
-    history and output.  Events are exploded to one row per attribute set
-    (36 by default) so a single trailing pass keyed by (payer, set, value)
-    computes every numerator, and one pass keyed by payer the denominator.
+def habit_ratio_rows(events: DataFrame, attrs=HABIT_ATTRIBUTES, days: int = HABIT_DAYS) -> DataFrame:
+    """``pk``, ``attribute_set`` (index into :func:`habit_attribute_sets`) and ``ratio``.
+
+    Share of the payer's frame events sharing this event's value(s), per
+    attribute set.  Ordinary transfers only; rows with a null attribute are
+    dropped from history and output.  The payer's frame count is computed
+    once per event and carried along; events are then exploded to one row
+    per attribute set, so a single trailing pass keyed by (payer, set,
+    value) gives every numerator without re-joining the exploded rows.
     """
     ts = F.col("creation_ts")
     derived = {"weekday": F.weekday(ts).cast("string"), "hour_band": (F.hour(ts) / 3).cast("int").cast("string")}
     ev = events.where(F.col("transaction_type") == ORDINARY_TRANSFER)
     ev = ev.select("pk", PAYER, "creation_ts", *[derived.get(a, F.col(a)).alias(a) for a in attrs])
     ev = ev.where(" AND ".join(f"`{a}` IS NOT NULL" for a in attrs))
+    den = trailing_sums(ev, [PAYER], {"n": F.lit(1)}, (days,)).withColumnRenamed(f"n_{days}d", "_den")
+    ev = ev.join(den, "pk")
     sets = habit_attribute_sets(attrs)
-    entries = [F.struct(F.lit("|".join(s)).alias("attributes"),
-                        F.concat_ws("\u001f", *[F.col(a) for a in s]).alias("value")) for s in sets]
-    long = ev.select("pk", PAYER, "creation_ts", F.explode(F.array(*entries)).alias("_s")).select(
-        "pk", PAYER, "creation_ts", "_s.attributes", "_s.value")
-    long = long.withColumn("_row", F.concat_ws("#", "pk", "attributes"))
-    num = trailing_sums(long, [PAYER, "attributes", "value"], {"n": F.lit(1)}, (days,), pk="_row",
-                        keep=["pk", "attributes"])
-    den = trailing_sums(ev, [PAYER], {"n": F.lit(1)}, (days,))
-    return num.join(den.withColumnRenamed(f"n_{days}d", "_den"), "pk").select(
-        "pk", "attributes", (F.col(f"n_{days}d") / F.col("_den")).alias("ratio"))
+    entries = [F.struct(F.lit(i).alias("attribute_set"),
+                        F.concat_ws("\u001f", *[F.col(a) for a in s]).alias("value")) for i, s in enumerate(sets)]
+    long = ev.select("pk", PAYER, "creation_ts", "_den", F.explode(F.array(*entries)).alias("_s")).select(
+        "pk", PAYER, "creation_ts", "_den", "_s.attribute_set", "_s.value")
+    # Within one (payer, set, value) key each transfer appears once, so pk
+    # still orders same-time events.
+    num = trailing_sums(long, [PAYER, "attribute_set", "value"], {"n": F.lit(1)}, (days,),
+                        keep=["attribute_set", "_den"])
+    return num.select("pk", "attribute_set", (F.col(f"n_{days}d") / F.col("_den")).alias("ratio"))
+
+
+def habit_ratios(events: DataFrame, attrs=HABIT_ATTRIBUTES, days: int = HABIT_DAYS) -> DataFrame:
+    """``pk``, ``attributes`` (names joined by ``|``) and ``ratio``, one row per event and set."""
+    labels = F.array(*[F.lit("|".join(s)) for s in habit_attribute_sets(attrs)])
+    rows = habit_ratio_rows(events, attrs, days)
+    return rows.select("pk", F.element_at(labels, F.col("attribute_set") + 1).alias("attributes"), "ratio")
 
 
 # --- jobs over a lake folder -------------------------------------------------------

@@ -107,11 +107,10 @@ def transaction_features(events: DataFrame, code_list: DataFrame, watch_list: Da
     """
     events = events.persist(StorageLevel.MEMORY_AND_DISK)
     ordinary = events.where(F.col("transaction_type") == ORDINARY_TRANSFER)
-    ratios_long = bh.habit_ratios(events, TRIAL_HABIT_ATTRIBUTES)
     sets = bh.habit_attribute_sets(TRIAL_HABIT_ATTRIBUTES)
-    labels = ["|".join(s) for s in sets]
-    ratios = (ratios_long.groupBy("pk").pivot("attributes", labels).agg(F.first("ratio"))
-              .select("pk", *[F.col(f"`{l}`").alias(_ratio_name(s)) for l, s in zip(labels, sets)]))
+    ratios = (bh.habit_ratio_rows(events, TRIAL_HABIT_ATTRIBUTES).groupBy("pk")
+              .pivot("attribute_set", list(range(len(sets)))).agg(F.first("ratio"))
+              .select("pk", *[F.col(f"`{i}`").alias(_ratio_name(s)) for i, s in enumerate(sets)]))
     # The vocabulary is bounded by the code list (a fixed catalogue).
     vocab = one_hot_vocabulary(code_list).orderBy("field", "code").collect()
     cyc = ordinary.select("pk", *cyclic_columns("creation_ts", CYCLIC_PARTS))
