@@ -35,23 +35,14 @@ from pyspark.sql import functions as F
 DEFAULT_DAYS = (1, 7, 30, 90)
 
 
-def grouping_keys(df: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, list[str]]:
-    """Non-null stand-ins for nullable key columns (null stays a group of its own).
+def windowed_rows(df: DataFrame, keys: Sequence[str], ts: str) -> DataFrame:
+    """Rows that have a frame: a timestamp and every key present.
 
-    Windows and joins then use plain equality on the same columns, so a join
-    reuses the hash partitioning of the window before it instead of
-    re-shuffling on null-safe key expressions.  Keys Spark already knows to
-    be non-null are used as they are.
+    Windows and joins then use plain equality on the same key columns, so a
+    join reuses the hash partitioning of the window before it instead of
+    re-shuffling on null-safe key expressions.
     """
-    out = []
-    for k in keys:
-        if df.schema[k].nullable:
-            g = f"_g_{k}"
-            df = df.withColumn(g, F.coalesce(F.concat(F.lit("="), F.col(k).cast("string")), F.lit("null")))
-            out.append(g)
-        else:
-            out.append(k)
-    return df, out
+    return df.where(" AND ".join(f"`{c}` IS NOT NULL" for c in [ts, *keys]))
 
 
 def with_day_and_minute(events: DataFrame, ts: str) -> DataFrame:
@@ -65,14 +56,14 @@ def trailing_sums(events: DataFrame, keys: Sequence[str], values: Mapping[str, C
                   keep: Sequence[str] = ()) -> DataFrame:
     """Sum of each value over each event's trailing N-day frame, for N in ``days``.
 
-    Returns one row per event with a timestamp: ``pk``, the ``keep``
-    columns and ``{name}_{N}d`` per value and N.  Null values add nothing;
-    a null key is a group of its own.
+    Returns one row per event with a timestamp and non-null keys: ``pk``,
+    the ``keep`` columns and ``{name}_{N}d`` per value and N.  Null values
+    add nothing.
     """
     names = list(values)
     vcols = [f"_v{i}" for i in range(len(names))]
-    base = events.where(F.col(ts).isNotNull())
-    base, keys = grouping_keys(base, keys)
+    keys = list(keys)
+    base = windowed_rows(events, keys, ts)
     extra = [c for c in keep if c not in keys and c not in (pk, "_day", "_min")]
     ev = with_day_and_minute(
         base.select(pk, ts, *keys, *extra, *[values[n].alias(v) for n, v in zip(names, vcols)]), ts)
@@ -112,7 +103,8 @@ def trailing_distinct(events: DataFrame, keys: Sequence[str], item: str,
 
     Returns ``pk`` and ``{name}_{N}d`` for each N.
     """
-    base, keys = grouping_keys(events.where(F.col(ts).isNotNull()), keys)
+    keys = list(keys)
+    base = windowed_rows(events, keys, ts)
     ev = with_day_and_minute(base.select(pk, ts, *keys, item), ts)
     firsts = (ev.where(F.col(item).isNotNull()).groupBy(*keys, item, "_day")
               .agg(F.min(F.struct(F.col(ts).alias("t"), F.col(pk).alias("p"))).alias("_first")))
