@@ -45,19 +45,34 @@ def _mixed(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(29))
 
 
+def _rolled(some: np.ndarray, width: int) -> np.ndarray:
+    """Hash of each string of ``width`` bytes in at most ``STEP`` plus two windows of bytes."""
+    sums = np.empty(len(some) + 1, np.uint64)
+    sums[0] = 0
+    np.cumsum((some + np.uint64(1)) * _POWER[: len(some)], out=sums[1:])
+    out = sums[width:] - sums[:-width]
+    out *= _INVERSE[: len(out)]
+    out ^= out >> np.uint64(32)
+    out *= MIX
+    return out
+
+
+def string_hashes(data: np.ndarray, width: int) -> np.ndarray:
+    """Hash of the ``width`` bytes from each place of a byte array."""
+    ends = range(0, max(0, len(data) - width + 1), STEP)
+    return np.concatenate([np.empty(0, np.uint64)] + [_rolled(data[at : at + STEP + width - 1], width) for at in ends])
+
+
 def window_names(data: np.ndarray, window: int = WINDOW) -> np.ndarray:
     """Name of each window of a byte array: the smallest hash of the strings of 18 bytes in it."""
     out = np.empty(max(0, len(data) - window + 1), np.uint64)
     for at in range(0, len(out), STEP):
-        some = data[at : at + STEP + window - 1]
-        sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum((some + np.uint64(1)) * _POWER[: len(some)])])
-        n = len(some) - GRAM + 1
-        least = _mixed((sums[GRAM:] - sums[:n]) * _INVERSE[:n])
+        least = _rolled(data[at : at + STEP + window - 1], GRAM)
         span, width = 1, window - GRAM + 1
         while 2 * span <= width:
             least = np.minimum(least[:-span], least[span:])
             span *= 2
-        out[at : at + STEP] = np.minimum(least[: len(least) - width + span], least[width - span :])
+        np.minimum(least[: len(least) - width + span], least[width - span :], out=out[at : at + STEP])
     return out
 
 
@@ -71,7 +86,7 @@ def named_pieces(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray
     long = lengths >= WINDOW
     np.add.at(whole, begins[long], 1)
     np.add.at(whole, np.minimum(begins + lengths - WINDOW + 1, len(names))[long], -1)
-    inside = np.cumsum(whole[:-1]) > 0
+    inside = np.cumsum(whole[:-1], dtype=np.int8) > 0
     change = np.ones(len(names), bool)
     change[1:] = names[1:] != names[:-1]
     change[1:] |= inside[1:] != inside[:-1]
@@ -199,6 +214,21 @@ def _deal_pieces(shards: int):
     return run
 
 
+def meeting_pieces(pieces: list[bytes]) -> np.ndarray:
+    """True for pieces that may share a window with another piece, by the hashes of their windows."""
+    lengths = np.fromiter(map(len, pieces), np.int64, len(pieces))
+    ends = np.cumsum(lengths)
+    hashes = string_hashes(np.frombuffer(b"".join(pieces), np.uint8), WINDOW)
+    piece = np.repeat(np.arange(len(pieces)), lengths)[: len(hashes)]
+    inside = ends[piece] - np.arange(len(hashes)) >= WINDOW
+    hashes, piece = hashes[inside], piece[inside]
+    order = np.argsort(hashes)
+    equal = np.flatnonzero(hashes[order][1:] == hashes[order][:-1])
+    out = np.zeros(len(pieces), bool)
+    out[piece[order[equal]]] = out[piece[order[equal + 1]]] = True
+    return out
+
+
 def repeated_windows(pieces: list[bytes], ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """(piece, start, length) of the bytes of each piece that a piece with a smaller id also has, as runs."""
     lengths = np.fromiter(map(len, pieces), np.int64, len(pieces)) + 1
@@ -245,6 +275,7 @@ def _repeated_spans(batches):
         called[place] = name
         _, group, count = np.unique(called, return_inverse=True, return_counts=True)
         open_ = np.flatnonzero(count[group] > 1)
+        open_ = open_[meeting_pieces([pieces[i] for i in open_])]
         if not len(open_):
             continue
         piece, at, size = repeated_windows([pieces[i] for i in open_], least[open_])

@@ -27,6 +27,8 @@ SHINGLE_WORDS = 3
 MAX_BITS = 2
 HASH_SEED = 42
 ALL = np.uint64(2**64 - 1)
+BYTE_AT = 256 * np.arange(8)
+BITS = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1, bitorder="little").astype(np.float64)
 # Words per step through one text, and (fingerprint, word) pairs per step through a bucket.
 TEXT_STEP = 1 << 18
 LANE_STEP = 1 << 16
@@ -42,7 +44,7 @@ def fingerprint(text: bytes, shingle: int = SHINGLE_WORDS) -> int:
     words = text.lower().split()
     if not words:
         return 0
-    counts, n = np.zeros(64, np.int64), max(1, len(words) - shingle + 1)
+    counts, n = np.zeros(64), max(1, len(words) - shingle + 1)
     for at in range(0, n, TEXT_STEP):
         some = words[at : min(at + TEXT_STEP, n) + shingle - 1]
         line = b" ".join(some)
@@ -51,8 +53,9 @@ def fingerprint(text: bytes, shingle: int = SHINGLE_WORDS) -> int:
         last = min(shingle, len(some)) - 1
         digest = xxhash.xxh64_intdigest
         hashes = np.array([digest(line[a:b], HASH_SEED) for a, b in zip(starts.tolist(), ends[last:].tolist())], np.uint64)
-        bits = np.unpackbits(hashes.view(np.uint8).reshape(-1, 8), axis=1, bitorder="little")
-        counts += bits.sum(axis=0, dtype=np.int64)
+        # How often each value stands in each of the 8 bytes tells how often each bit is set.
+        values = np.bincount((hashes.view(np.uint8).reshape(-1, 8) + BYTE_AT).ravel(), minlength=2048)
+        counts += (values.reshape(8, 256) @ BITS).ravel()
     return int(np.packbits(2 * counts > n, bitorder="little").view(np.int64)[0])
 
 
@@ -61,7 +64,7 @@ def _planes(values: np.ndarray) -> np.ndarray:
     padded = np.zeros(-(-len(values) // 64) * 64, np.int64)
     padded[: len(values)] = values
     bits = np.unpackbits(padded.view(np.uint8).reshape(-1, 8), axis=1, bitorder="little")
-    return np.packbits(bits.T, axis=1, bitorder="little").view(np.uint64)
+    return np.ascontiguousarray(np.packbits(bits.T, axis=1, bitorder="little")).view(np.uint64)
 
 
 def _unite(parent: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
