@@ -89,14 +89,14 @@ def _proposed(text: str) -> Iterator[tuple[str, int, int]]:
 def find_spans(text: str) -> list[tuple[str, int, int, float]]:
     """(kind, start, end, score) in code points, by kind and start.
 
-    Emails, addresses, cards and phones with a country code are always kept;
-    the score of the other kinds decides.
+    Emails, addresses, cards and phones with a country code are always kept.
+    Spans of the other kinds need the score and must not overlap one of these.
     """
     out = []
     for kind, start, end in _proposed(text):
         near = set(re.findall(r"[a-z]+", f"{text[max(0, start - REACH) : start]} {text[end : end + REACH]}".lower()))
         score = FORM_SCORE[kind] + 0.3 * any(w in near for w in SPEAKS_FOR[kind]) - 0.2 * any(w in near for w in SPEAKS_AGAINST)
-        if kind in BASE_KINDS or score >= LEAST_SCORE:
+        if kind in BASE_KINDS or score >= LEAST_SCORE and not any(a < end and start < b for k, a, b, _ in out if k in BASE_KINDS):
             out.append((kind, start, end, round(min(1.0, max(0.0, score)), 3)))
     return out
 
