@@ -22,6 +22,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,6 +35,7 @@ WINDOW = 50
 GRAM = 18
 SHARD_BYTES = 8 << 20
 STEP = 1 << 17
+PORTION_BYTES = 8 << 20
 BASE = 0x9E3779B97F4A7C15
 MIX = np.uint64(0xD6E8FEB86659FD93)
 _POWER = np.cumprod(np.full(STEP + 2 * WINDOW, BASE, np.uint64))
@@ -141,6 +143,14 @@ def _texts(column: pa.Array) -> list[bytes]:
     return [t or b"" for t in column.cast(pa.binary()).to_pylist()]
 
 
+def _portions(batches) -> Iterator[pa.RecordBatch]:
+    """Batches cut so that each holds little text: hashes take many times its memory."""
+    for batch in batches:
+        sizes = pc.fill_null(pc.binary_length(batch.column(1)), 0).to_numpy()
+        cuts = [0, *(np.flatnonzero(np.diff(np.cumsum(sizes) // PORTION_BYTES)) + 1).tolist(), len(batch)]
+        yield from (batch.slice(a, b - a) for a, b in zip(cuts, cuts[1:]) if b > a)
+
+
 def _deal_names(shards: int):
     """First pass, map side: parcels (shard, names, ids).
 
@@ -150,7 +160,7 @@ def _deal_names(shards: int):
     columns = ["shard", "names", "ids"]
 
     def run(batches):
-        for batch in batches:
+        for batch in _portions(batches):
             ids = batch.column(0).to_numpy()
             _, doc, _, _, name = named_pieces(_texts(batch.column(1)))
             order = np.lexsort((ids[doc], name))
@@ -192,7 +202,7 @@ def _deal_pieces(shards: int):
     columns = ["shard", "names", "ids", "starts", "lengths", "text"]
 
     def run(batches):
-        for batch in batches:
+        for batch in _portions(batches):
             ids, texts, wanted = batch.column(0).to_numpy(), _texts(batch.column(1)), batch.column(2)
             _, doc, at, size, name = named_pieces(texts)
             begins = np.cumsum([0] + [len(t) for t in texts])[:-1]
