@@ -158,8 +158,8 @@ def assessment_features(assess: DataFrame, eop_cal: DataFrame, weekly: DataFrame
     eop = (assessment_summary(eop_rows, k)
            .join(progress_summary(course_progress(graded_components(eop_rows).withColumn(
                "cutoff", F.lit(None)), weights), KEY), KEY, "left"))
-    eop = prior_rows_aggregates(eop, ["cod_alumno"], "periodo", ASSESSMENT_WINDOW_SPECS)
-    eop = eop.where(~is_summer("periodo")).withColumn("snapshot", F.lit("EOP"))
+    eop = prior_rows_aggregates(eop, ["cod_alumno"], "periodo", ASSESSMENT_WINDOW_SPECS, only=~is_summer("periodo"))
+    eop = eop.withColumn("snapshot", F.lit("EOP"))
     cal = bounded_broadcast(weekly.select("periodo", "cutoff"))
     wk_rows = assess.join(cal, "periodo").where(F.col("fecha_creacion") <= F.col("cutoff"))
     wk_grades = graded_components(assess).join(cal, "periodo").where(F.col("fecha_creacion") <= F.col("cutoff"))

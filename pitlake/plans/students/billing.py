@@ -60,7 +60,7 @@ def document_snapshots(lines: DataFrame, cutoffs: DataFrame) -> DataFrame:
     visible = F.col("fecha_pago").isNull() | (F.col("fecha_pago") <= F.col("cutoff"))
     return l.groupBy("periodo", "cod_alumno", "cod_documento", "cutoff").agg(
         F.max("monto").alias("amount"),
-        F.sum(F.when(visible, F.col("monto_pagado")).otherwise(F.lit(0).cast("decimal(18,2)"))).alias("paid"),
+        F.sum(F.when(visible, F.col("monto_pagado")).otherwise(F.lit(0).cast("decimal(18,2)"))).cast("decimal(18,2)").alias("paid"),
         F.max("fecha_vencimiento").alias("due"),
         F.max(F.when(visible, F.col("fecha_pago"))).alias("paid_date"),
         F.max("nro_cuota").alias("installment"),
@@ -252,16 +252,19 @@ def _ratio(a: str, b: str) -> Column:
 
 
 def billing_ratios(totals: DataFrame) -> DataFrame:
-    """Eighteen ratios from :func:`billing_totals`; an undefined ratio is 0."""
+    """Eighteen ratios from :func:`billing_totals`; an undefined ratio is 0.
+
+    Shares of the document types; documents paid, and paid within the days of
+    grace, by concept and type; and the same by amount.
+    """
     cols = [_ratio(f"{ty.lower()}_docs", "docs").alias(f"{ty.lower()}_share") for ty in DOCUMENT_TYPES]
+    cols += [_ratio(f"{pre}docs_paid", f"{pre}docs").alias(f"{pre}paid_count_ratio")
+             for pre in ("", "fee_", "tuition_", "bv_", "fc_")]
+    cols += [_ratio(f"{pre}docs_paid_7d", f"{pre}docs").alias(f"{pre}paid_7d_count_ratio")
+             for pre in ("fee_", "tuition_", "bv_", "fc_")]
     for pre in ("", "fee_", "tuition_"):
-        cols += [_ratio(f"{pre}docs_paid", f"{pre}docs_valid").alias(f"{pre}paid_count_ratio"),
-                 _ratio(f"{pre}docs_paid_7d", f"{pre}docs_valid").alias(f"{pre}paid_7d_count_ratio"),
-                 _ratio(f"{pre}amount_paid", f"{pre}amount_issued").alias(f"{pre}paid_amount_ratio"),
+        cols += [_ratio(f"{pre}amount_paid", f"{pre}amount_issued").alias(f"{pre}paid_amount_ratio"),
                  _ratio(f"{pre}amount_paid_7d", f"{pre}amount_issued").alias(f"{pre}paid_7d_amount_ratio")]
-    cols += [_ratio("docs_cancelled", "docs").alias("cancelled_share"),
-             _ratio("docs_partial", "docs").alias("partial_share"),
-             _ratio("docs_with_credit_note", "docs").alias("credit_note_share")]
     return totals.select(*SNAPSHOT_KEYS, *cols)
 
 

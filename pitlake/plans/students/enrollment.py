@@ -159,6 +159,7 @@ ENROLLMENT_WINDOW_SPECS = [(c, (2, 3, 4), ("sum", "avg", "count")) for c in
 
 
 def enrollment_features(raw: DataFrame) -> DataFrame:
+    """Features of every enrolled student and period; summers have no prior-period windows."""
     full = clean_enrollments_full(raw)
     spine = full.select(*KEY)
     imputed = full.select(*KEY, *IMPUTED_ATTRIBUTES)
@@ -167,14 +168,13 @@ def enrollment_features(raw: DataFrame) -> DataFrame:
     numeric = full.select(*KEY, "cant_cursos", "cant_creditos", "porcentaje_beca", "ponderado_actual",
                           "ponderado_acumulado")
     windows = prior_rows_aggregates(numeric.select(*KEY, *[c for c, _, _ in ENROLLMENT_WINDOW_SPECS]),
-                                    ["cod_alumno"], "periodo", ENROLLMENT_WINDOW_SPECS).drop(
+                                    ["cod_alumno"], "periodo", ENROLLMENT_WINDOW_SPECS, only=~is_summer("periodo")).drop(
         *[c for c, _, _ in ENROLLMENT_WINDOW_SPECS])
-    out = (numeric.join(imputed, KEY).join(fill_mode_birth_date(full), KEY)
-           .join(derived_attributes(full), KEY).join(enrollment_state(spine), KEY)
-           .join(enrollment_streak(spine), KEY).join(prior_year_flag(spine), KEY)
-           .join(running_totals(spine), KEY).join(summer_in_year(spine), KEY)
-           .join(windows, KEY))
-    return out.where(~is_summer("periodo"))
+    return (numeric.join(imputed, KEY).join(fill_mode_birth_date(full), KEY)
+            .join(derived_attributes(full), KEY).join(enrollment_state(spine), KEY)
+            .join(enrollment_streak(spine), KEY).join(prior_year_flag(spine), KEY)
+            .join(running_totals(spine), KEY).join(summer_in_year(spine), KEY)
+            .join(windows, KEY))
 
 
 # --- jobs over a lake folder -------------------------------------------------------

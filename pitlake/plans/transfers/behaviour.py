@@ -89,12 +89,13 @@ def habit_attribute_sets(attrs=HABIT_ATTRIBUTES) -> list[tuple[str, ...]]:
     return [(a,) for a in attrs] + list(combinations(attrs, 2))
 
 
-def habit_ratio_rows(events: DataFrame, attrs=HABIT_ATTRIBUTES, days: int = HABIT_DAYS) -> DataFrame:
+def habit_ratio_rows(events: DataFrame, attrs=HABIT_ATTRIBUTES, days: int = HABIT_DAYS, optional=()) -> DataFrame:
     """``pk``, ``attribute_set`` (index into :func:`habit_attribute_sets`) and ``ratio``.
 
     Share of the payer's frame events sharing this event's value(s), per
     attribute set.  Ordinary transfers only; rows with a null attribute are
-    dropped from history and output.  The payer's frame count is computed
+    dropped from history and output, but a null in one of the ``optional``
+    attributes only leaves out the sets that have it.  The payer's frame count is computed
     once per event and carried along; events are then exploded to one row
     per attribute set, so a single trailing pass keyed by (payer, set,
     value) gives every numerator without re-joining the exploded rows.
@@ -103,13 +104,15 @@ def habit_ratio_rows(events: DataFrame, attrs=HABIT_ATTRIBUTES, days: int = HABI
     derived = {"weekday": F.weekday(ts).cast("string"), "hour_band": (F.hour(ts) / 3).cast("int").cast("string")}
     ev = events.where(F.col("transaction_type") == ORDINARY_TRANSFER)
     ev = ev.select("pk", PAYER, "creation_ts", *[derived.get(a, F.col(a)).alias(a) for a in attrs])
-    ev = ev.where(" AND ".join(f"`{a}` IS NOT NULL" for a in attrs))
+    ev = ev.where(" AND ".join(f"`{a}` IS NOT NULL" for a in attrs if a not in optional))
     den = trailing_sums(ev, [PAYER], {"n": F.lit(1)}, (days,)).withColumnRenamed(f"n_{days}d", "_den")
     ev = ev.join(den, "pk")
     sets = habit_attribute_sets(attrs)
-    entries = [F.struct(F.lit(i).alias("attribute_set"),
-                        F.concat_ws("\u001f", *[F.col(a) for a in s]).alias("value")) for i, s in enumerate(sets)]
-    long = ev.select("pk", PAYER, "creation_ts", "_den", F.explode(F.array(*entries)).alias("_s")).select(
+    entries = F.array(*[F.struct(F.lit(i).alias("attribute_set"), F.concat(
+        F.col(s[0]), *[x for a in s[1:] for x in (F.lit("\u001f"), F.col(a))]).alias("value")) for i, s in enumerate(sets)])
+    if optional:
+        entries = F.filter(entries, lambda e: e["value"].isNotNull())
+    long = ev.select("pk", PAYER, "creation_ts", "_den", F.explode(entries).alias("_s")).select(
         "pk", PAYER, "creation_ts", "_den", "_s.attribute_set", "_s.value")
     # Within one (payer, set, value) key each transfer appears once, so pk
     # still orders same-time events.

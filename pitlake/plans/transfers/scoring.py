@@ -108,7 +108,8 @@ def transaction_features(events: DataFrame, code_list: DataFrame, watch_list: Da
     events = events.persist(StorageLevel.MEMORY_AND_DISK)
     ordinary = events.where(F.col("transaction_type") == ORDINARY_TRANSFER)
     sets = bh.habit_attribute_sets(TRIAL_HABIT_ATTRIBUTES)
-    ratios = (bh.habit_ratio_rows(events, TRIAL_HABIT_ATTRIBUTES).groupBy("pk")
+    ratios = (bh.habit_ratio_rows(
+        events, TRIAL_HABIT_ATTRIBUTES, optional=set(TRIAL_HABIT_ATTRIBUTES) - set(BASE_HABIT_ATTRIBUTES)).groupBy("pk")
               .pivot("attribute_set", list(range(len(sets)))).agg(F.first("ratio"))
               .select("pk", *[F.col(f"`{i}`").alias(_ratio_name(s)) for i, s in enumerate(sets)]))
     # The vocabulary is bounded by the code list (a fixed catalogue).

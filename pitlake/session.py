@@ -37,13 +37,15 @@ def build_session(master: str = "local[*]", app: str = "pitlake", shuffle_partit
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    On a cluster this must be a shared file system.  When the setting is
-    unset (local runs and tests), a fresh folder under the system temporary
+    On a cluster this must be a shared file system, and leaving it unset is an
+    error.  In local mode a fresh folder under the system temporary
     directory is created and recorded in the session, so every job of the
     session agrees on it.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         root = tempfile.mkdtemp(prefix="pitlake-ckpt-")
         spark.conf.set("spark.checkpoint.dir", root)
     if spark.sparkContext.getCheckpointDir() is None:

@@ -12,9 +12,12 @@ from pyspark.sql import types as T
 
 def write_partitioned(df: DataFrame, path: str, partition_cols: Sequence[str] = ("periodo",),
                       mode: str = "overwrite") -> None:
-    """Write one folder per partition value; rows are clustered by partition first
-    so each task writes few files."""
-    (df.repartition(*partition_cols).write.mode(mode).partitionBy(*partition_cols).parquet(path))
+    """Write one folder per partition value.
+
+    Rows are clustered by partition value so that each task writes few files;
+    a large partition is split over several tasks.
+    """
+    (df.hint("rebalance", *[F.col(c) for c in partition_cols]).write.mode(mode).partitionBy(*partition_cols).parquet(path))
 
 
 def read_partitioned(spark: SparkSession, path: str, periods: Sequence[int] | None = None,
@@ -28,10 +31,8 @@ def refresh_period(df: DataFrame, path: str, period: int | None = None, partitio
     """Replace one period of a dataset and keep the others; with no period, rebuild all.
 
     Dynamic partition overwrite rewrites only the partitions present in the
-    new rows.  When the recomputed period has no rows nothing is written and
-    0 is returned: the previous output of that period stays in place, and
-    the caller decides whether to retire it (this function never deletes
-    folders it did not create).  Returns the number of rows written.
+    new rows.  A period that has no rows any more is overwritten with an
+    empty table.  Returns the number of rows written.
     """
     spark = df.sparkSession
     if period is None:
@@ -40,8 +41,9 @@ def refresh_period(df: DataFrame, path: str, period: int | None = None, partitio
     part = df.where(F.col(partition_col) == period)
     n = part.count()
     if n == 0:
+        part.drop(partition_col).write.mode("overwrite").parquet(f"{path.rstrip('/')}/{partition_col}={period}")
         return 0
-    (part.repartition(partition_col).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (part.hint("rebalance", F.col(partition_col)).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(partition_col).parquet(path))
     return n
 
