@@ -23,6 +23,10 @@ leaf's contributions depend on the row only through the bit pattern of its
 a's: each task tabulates [leaf, pattern, slot] once per tree and a batch of
 rows is attributed by lookup and one matrix product per tree.
 
+A row outside the range that a split keeps for its feature has path length 1
+there, so it meets no leaf below that split.  With a_f also 0 outside the range,
+the value of a set is 1 plus the sum above over value(leaf) − 1.
+
 The attributions of a row add up to its mean path length minus the
 forest's expected path length (the size-weighted mean leaf value).
 """
@@ -35,7 +39,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from pitlake.operators.forest import IsolationForestModel, average_path_length
+from pitlake.operators.forest import ISOLATED_PATH, IsolationForestModel, average_path_length
 from pitlake.session import ship_library
 
 
@@ -66,7 +70,7 @@ def leaf_paths(model: IsolationForestModel) -> tuple[list[dict], int, float]:
             size = float(row["size"])
             thr = float(row["threshold"])
             for child, is_left in ((int(row["left"]), True), (int(row["right"]), False)):
-                lo, hi, b = cond.get(f, (-np.inf, np.inf, 1.0))
+                lo, hi, b = cond.get(f, (float(row["low"]), float(row["high"]), 1.0))
                 share = float(nodes.loc[child, "size"]) / size if size else 0.0
                 new = dict(cond)
                 new[f] = (lo, min(hi, thr), b * share) if is_left else (max(lo, thr), hi, b * share)
@@ -78,7 +82,7 @@ def leaf_paths(model: IsolationForestModel) -> tuple[list[dict], int, float]:
         b = np.ones((n_leaves, slots))
         value = np.zeros(n_leaves)
         for i, (v, _, cond) in enumerate(leaves):
-            value[i] = v
+            value[i] = v - ISOLATED_PATH
             for s, (f, (l, h, w)) in enumerate(sorted(cond.items())):
                 feat[i, s], lo[i, s], hi[i, s], b[i, s] = f, l, h, w
         expected += sum(v * w for v, w, _ in leaves)
