@@ -15,6 +15,7 @@ from pitlake.functions.text import (
     clean_date, clean_int, clean_money, clean_number, clean_text, trim_text, yes_flag, yes_no_flag,
 )
 from pitlake.operators.dedupe import By, keep_first
+from pitlake.sources.parquet_io import stored
 from pitlake.sources.tables import load
 
 # Billing document types and states that the billing job leaves out.
@@ -302,16 +303,21 @@ def clean_course_withdrawals(raw: DataFrame) -> DataFrame:
 
 # --- jobs over a lake folder --------------------------------------------------
 
-def build_clean_billing(spark: SparkSession, base_dir: str) -> DataFrame:
-    return clean_billing(load(spark, base_dir, "billing"))
+def build_clean_billing(spark: SparkSession, base_dir: str, path: str | None = None,
+                        rejections_path: str | None = None) -> DataFrame:
+    """Write the billing silver table by period and the number of rejected lines per reason."""
+    raw = load(spark, base_dir, "billing")
+    stored(billing_rejections(raw), "billing-rejections", path=rejections_path)
+    return stored(clean_billing(raw), "billing-silver", ["periodo"], path)
 
 
 def build_billing_row_filter(spark: SparkSession, base_dir: str) -> DataFrame:
     return billing_row_filter(load(spark, base_dir, "billing"))
 
 
-def build_clean_enrollments(spark: SparkSession, base_dir: str) -> DataFrame:
-    return clean_enrollments(load(spark, base_dir, "enrollments"))
+def build_clean_enrollments(spark: SparkSession, base_dir: str, path: str | None = None) -> DataFrame:
+    """Write the enrollment silver table by period."""
+    return stored(clean_enrollments(load(spark, base_dir, "enrollments")), "enrollments-silver", ["periodo"], path)
 
 
 def build_enrollment_spine(spark: SparkSession, base_dir: str) -> DataFrame:

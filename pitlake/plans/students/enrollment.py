@@ -15,6 +15,7 @@ from pitlake.operators.windows import asof_backward, fill_nearest, most_frequent
 from pitlake.plans.students.cleaning import (
     clean_enrollments, clean_enrollments_full, clean_term_withdrawals, enrollment_spine,
 )
+from pitlake.sources.parquet_io import refresh_period, stored
 from pitlake.sources.tables import load
 
 KEY = ["periodo", "cod_alumno"]
@@ -225,6 +226,12 @@ def build_asof_backward(spark: SparkSession, base_dir: str) -> DataFrame:
     return asof_term_withdrawal(_spine(spark, base_dir), w)
 
 
-def build_term_withdrawal_features(spark: SparkSession, base_dir: str) -> DataFrame:
+def build_term_withdrawal_features(spark: SparkSession, base_dir: str, path: str | None = None,
+                                   period: int | None = None) -> DataFrame:
+    """Write withdrawal features by period; with a path and a period, replace that period and keep the others."""
     w = clean_term_withdrawals(load(spark, base_dir, "term_withdrawals"))
-    return term_withdrawal_features(_spine(spark, base_dir), w)
+    features = term_withdrawal_features(_spine(spark, base_dir), w)
+    if path and period is not None:
+        refresh_period(features, path, period)
+        return spark.read.schema(features.schema).parquet(path).select(*features.columns)
+    return stored(features, "term-withdrawal-features", ["periodo"], path)

@@ -35,30 +35,54 @@ def payee_key(col: str = PAYEE) -> F.Column:
     return F.coalesce(F.col(col), F.lit(PLACEHOLDER_PAYEE))
 
 
+def _daypart_values() -> dict[str, F.Column]:
+    part = (F.hour("creation_ts") / 6).cast("int")
+    return {p: F.when(part == i, 1).otherwise(0) for i, p in enumerate(DAY_PART_NAMES)}
+
+
+def _channel_values() -> dict[str, F.Column]:
+    ch = F.col("channel")
+    vals = {c: F.coalesce((ch == c), F.lit(False)).cast("int") for c in SHARE_CHANNELS}
+    return vals | {"other": (~F.coalesce(ch.isin(*SHARE_CHANNELS), F.lit(False))).cast("int")}
+
+
+def _velocity_columns(days) -> list[F.Column]:
+    return [(F.col(f"n_{n}d") / n).alias(f"f{n}d") for n in days]
+
+
+def _daypart_columns(days) -> list[F.Column]:
+    return [(F.col(f"{p}_{n}d") / n).alias(f"f{n}d_{p}") for n in days for p in DAY_PART_NAMES]
+
+
+def _channel_columns(days) -> list[F.Column]:
+    return [(F.col(f"{c}_{n}d") / F.col(f"n_{n}d")).alias(f"prop_{c}_{n}d") for n in days for c in (*SHARE_CHANNELS, "other")]
+
+
+def _amount_columns(days) -> list[F.Column]:
+    return [F.when(F.col(f"amt_{n}d") != 0, F.col("transaction_amount") / F.col(f"amt_{n}d")).alias(f"prop{n}d_amount")
+            for n in days]
+
+
 def payer_velocity(events: DataFrame, days=DEFAULT_DAYS) -> DataFrame:
     """``f{N}d``: the payer's frame events divided by N."""
-    t = trailing_sums(events, [PAYER], {"n": F.lit(1)}, days)
-    return t.select("pk", *[(F.col(f"n_{n}d") / n).alias(f"f{n}d") for n in days])
+    return trailing_sums(events, [PAYER], {"n": F.lit(1)}, days).select("pk", *_velocity_columns(days))
 
 
 def daypart_velocity(events: DataFrame, days=DEFAULT_DAYS) -> DataFrame:
     """``f{N}d_{part}``: frame events in each part of the day, divided by N."""
-    part = (F.hour("creation_ts") / 6).cast("int")
-    vals = {p: F.when(part == i, 1).otherwise(0) for i, p in enumerate(DAY_PART_NAMES)}
-    t = trailing_sums(events, [PAYER], vals, days)
-    return t.select("pk", *[(F.col(f"{p}_{n}d") / n).alias(f"f{n}d_{p}") for n in days for p in DAY_PART_NAMES])
+    return trailing_sums(events, [PAYER], _daypart_values(), days).select("pk", *_daypart_columns(days))
 
 
 def channel_share(events: DataFrame, days=DEFAULT_DAYS) -> DataFrame:
     """``prop_{channel}_{N}d``: share of the payer's frame events in each channel."""
-    ch = F.col("channel")
-    vals = {c: F.coalesce((ch == c), F.lit(False)).cast("int") for c in SHARE_CHANNELS}
-    vals["other"] = (~F.coalesce(ch.isin(*SHARE_CHANNELS), F.lit(False))).cast("int")
-    vals["n"] = F.lit(1)
-    t = trailing_sums(events, [PAYER], vals, days)
-    names = list(SHARE_CHANNELS) + ["other"]
-    return t.select("pk", *[(F.col(f"{c}_{n}d") / F.col(f"n_{n}d")).alias(f"prop_{c}_{n}d")
-                            for n in days for c in names])
+    return trailing_sums(events, [PAYER], _channel_values() | {"n": F.lit(1)}, days).select("pk", *_channel_columns(days))
+
+
+def payer_profile(events: DataFrame, days=DEFAULT_DAYS) -> DataFrame:
+    """Velocity, day parts, channel shares and amount shares of the payer in one trailing pass."""
+    vals = {"n": F.lit(1), "amt": F.col("transaction_amount")} | _daypart_values() | _channel_values()
+    t = trailing_sums(events, [PAYER], vals, days, keep=["transaction_amount"])
+    return t.select("pk", *_velocity_columns(days), *_daypart_columns(days), *_channel_columns(days), *_amount_columns(days))
 
 
 def pair_velocity(events: DataFrame, days=DEFAULT_DAYS) -> DataFrame:
@@ -72,9 +96,7 @@ def amount_share(events: DataFrame, days=DEFAULT_DAYS) -> DataFrame:
     """``prop{N}d_amount``: this amount over the payer's frame total (null if 0)."""
     t = trailing_sums(events, [PAYER], {"amt": F.col("transaction_amount")}, days,
                       keep=["transaction_amount"])
-    return t.select("pk", *[
-        F.when(F.col(f"amt_{n}d") != 0, F.col("transaction_amount") / F.col(f"amt_{n}d")).alias(f"prop{n}d_amount")
-        for n in days])
+    return t.select("pk", *_amount_columns(days))
 
 
 def payee_fan_in(events: DataFrame, days=DEFAULT_DAYS) -> DataFrame:

@@ -12,6 +12,7 @@ from pitlake.functions.timeparts import (
 from pitlake.operators.contract import flag_any_equal
 from pitlake.operators.dedupe import latest_by
 from pitlake.operators.lookup import broadcast_if_small
+from pitlake.sources.parquet_io import stored
 from pitlake.sources.tables import load
 
 ORDINARY_TRANSFER = "320"
@@ -137,12 +138,6 @@ def watchlist_flags(events: DataFrame, watch_list: DataFrame) -> DataFrame:
                     F.coalesce("_c", F.lit(0)).alias("creditor_listed")).drop("_d", "_c")
 
 
-def split_listed(flagged: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Listed and unlisted transfers as two outputs."""
-    listed = (F.col("debtor_listed") == 1) | (F.col("creditor_listed") == 1)
-    return flagged.where(listed), flagged.where(~listed)
-
-
 # --- ingestion ------------------------------------------------------------------
 
 VALID_CURRENCIES = ("604", "840")
@@ -198,11 +193,21 @@ def build_one_hot(spark: SparkSession, base_dir: str) -> DataFrame:
     return one_hot(latest_versions(load(spark, base_dir, "transfers")))
 
 
-def build_watchlist_flags(spark: SparkSession, base_dir: str) -> DataFrame:
-    ev = latest_versions(load(spark, base_dir, "transfers")).select("pk", "debtor_id", "creditor_id")
-    return watchlist_flags(ev, load(spark, base_dir, "watch_list")).select("pk", "debtor_listed", "creditor_listed")
+def build_watchlist_flags(spark: SparkSession, base_dir: str, path: str | None = None) -> DataFrame:
+    """Write flagged transfers as two outputs, ``listed=true`` and ``listed=false``; return the flags of all."""
+    flagged = watchlist_flags(latest_versions(load(spark, base_dir, "transfers")), load(spark, base_dir, "watch_list"))
+    listed = (F.col("debtor_listed") == 1) | (F.col("creditor_listed") == 1)
+    return stored(flagged.withColumn("listed", listed), "watchlist-flags", ["listed"], path).select(
+        "pk", "debtor_listed", "creditor_listed")
+
 
+def build_transfer_ingest(spark: SparkSession, base_dir: str, path: str | None = None) -> DataFrame:
+    """Write message versions by validity and creation date; return the checks of all.
 
-def build_transfer_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
-    return transfer_ingest(load(spark, base_dir, "transfers")).select(
+    Folder ``valid=true`` is the typed transfer table, ``valid=false`` the
+    quarantine with reasons.  One write makes both, so no version is in neither
+    or both.
+    """
+    checked = transfer_ingest(load(spark, base_dir, "transfers"))
+    return stored(checked, "transfer-ingest", ["valid", "creation_date"], path).select(
         "pk", "last_modified", "run_id", "creation_ts", "valid", "reasons")

@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import datetime
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitlake.plans.transfers.events import latest_versions, with_event_time
+from pitlake.sources.parquet_io import stored
 from pitlake.sources.tables import load
 
 HISTORY_DAYS = 90
@@ -45,30 +47,31 @@ def run_status(runs: DataFrame, transfers: DataFrame) -> DataFrame:
                     F.when(events > 0, STATUS_DONE).otherwise(STATUS_EMPTY).cast("int").alias("status"))
 
 
-def status_updates(runs: DataFrame, started: DataFrame | None = None, finished: DataFrame | None = None,
-                   counts: DataFrame | None = None) -> DataFrame:
-    """Run status table after a scoring pass.
+def mark_runs(runs: DataFrame, status: int, path: str) -> None:
+    """Add one mark per run to the table of marks."""
+    (runs.select("run_id").distinct().select("run_id", F.lit(status).alias("status"), F.current_timestamp().alias("marked_at"))
+     .write.mode("append").parquet(path))
 
-    ``started`` and ``finished`` hold run ids whose scoring started and
-    ended; ``counts`` the events per run.  A run with no events is −1, a
-    finished run 2, a started but unfinished (failed) run stays 1, and the
-    rest keep their status.
+
+def marked_status(marks: DataFrame) -> DataFrame:
+    """Latest mark of each run."""
+    return marks.groupBy("run_id").agg(F.max_by("status", F.struct("marked_at", "status")).alias("status"))
+
+
+def score_runs(runs: DataFrame, transfers: DataFrame, score: Callable[[DataFrame], object], path: str) -> DataFrame:
+    """Score all runs that have events and mark each run's progress in the table at ``path``.
+
+    Runs without events are marked −1.  The others are marked 1, handed to
+    ``score``, which writes its predictions, and then marked 2.  If scoring
+    fails, the error is passed on and its runs stay at 1.
     """
-    out = runs
-    if counts is not None:
-        out = out.join(counts, "run_id", "left")
-    else:
-        out = out.withColumn("events", F.lit(None).cast("bigint"))
-    for name, df in (("_started", started), ("_finished", finished)):
-        if df is None:
-            out = out.withColumn(name, F.lit(False))
-        else:
-            out = out.join(df.select("run_id").distinct().withColumn(name, F.lit(True)), "run_id", "left")
-    st = (F.when(F.coalesce("_finished", F.lit(False)), STATUS_DONE)
-          .when(F.coalesce("_started", F.lit(False)), STATUS_STARTED)
-          .when(F.coalesce(F.col("events"), F.lit(1)) == 0, STATUS_EMPTY)
-          .otherwise(F.col("run_process_status")))
-    return out.withColumn("run_process_status", st.cast("int")).drop("_started", "_finished", "events")
+    counts = stored(run_status(runs, transfers).select("run_id", "events"), "run-events")
+    full = counts.where(F.col("events") > 0)
+    mark_runs(counts.where(F.col("events") == 0), STATUS_EMPTY, path)
+    mark_runs(full, STATUS_STARTED, path)
+    score(full)
+    mark_runs(full, STATUS_DONE, path)
+    return counts.join(marked_status(runs.sparkSession.read.parquet(path)), "run_id").select("run_id", "events", "status")
 
 
 def first_pending_run(spark: SparkSession, runs: DataFrame):
@@ -161,10 +164,6 @@ def build_next_pending_run(spark: SparkSession, base_dir: str) -> DataFrame:
     return next_pending_run(load(spark, base_dir, "fraud_runs"))
 
 
-def build_run_status(spark: SparkSession, base_dir: str) -> DataFrame:
-    return run_status(load(spark, base_dir, "fraud_runs"), load(spark, base_dir, "transfers"))
-
-
 def build_run_history(spark: SparkSession, base_dir: str) -> DataFrame:
     runs = load(spark, base_dir, "fraud_runs")
     run = first_pending_run(spark, runs)

@@ -8,19 +8,20 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitlake.functions.text import slug
 from pitlake.functions.timeparts import cyclic_columns
 from pitlake.operators.attribution import attribution_long, feature_ranking, forest_attribution
 from pitlake.operators.contract import align_features
 from pitlake.operators.forest import (
-    IsolationForestModel, fit_isolation_forest, risk_score, save_model, score_isolation_forest,
+    IsolationForestModel, fit_isolation_forest, load_model, risk_score, save_model, score_isolation_forest,
 )
-from pitlake.operators.lookup import broadcast_if_small
+from pitlake.operators.trailing import DEFAULT_DAYS
 from pitlake.plans.transfers import behaviour as bh
 from pitlake.plans.transfers.events import (
-    ORDINARY_TRANSFER, OWN_ACCOUNT, code_lookup, decode_codes, prepared_events, watchlist_flags,
+    INVALID, ORDINARY_TRANSFER, OWN_ACCOUNT, code_lookup, decode_codes, prepared_events, watchlist_flags,
 )
+from pitlake.plans.transfers.runs import score_runs
 from pitlake.session import scratch_path
+from pitlake.sources.parquet_io import stored
 from pitlake.sources.tables import load
 
 # Inputs of the compact anomaly model: amount, payer velocity and payee fan-in.
@@ -47,6 +48,14 @@ def fit_compact_model(events: DataFrame, seed: int = 12494328, contamination: fl
     return fit_isolation_forest(train, COMPACT_FEATURES, seed=seed, contamination=contamination)
 
 
+def compact_model(spark: SparkSession, events: DataFrame, path: str | None = None) -> IsolationForestModel:
+    """The compact forest stored at ``path``; without a path, one is fitted on ``events`` and stored first."""
+    if path is None:
+        path = scratch_path(spark, "forest-model")
+        save_model(spark, fit_compact_model(events)[0], path)
+    return load_model(spark, path)
+
+
 def apply_overrides(df: DataFrame) -> DataFrame:
     """Watch-listed: prediction 1, score 99; else own-account: 0 and 0; else the model's."""
     listed = (F.col("debtor_listed") == 1) | (F.col("creditor_listed") == 1)
@@ -64,6 +73,13 @@ BASE_HABIT_ATTRIBUTES = bh.HABIT_ATTRIBUTES
 CURRENT_HABIT_ATTRIBUTES = BASE_HABIT_ATTRIBUTES + ("creditor_id",)
 TRIAL_HABIT_ATTRIBUTES = CURRENT_HABIT_ATTRIBUTES + ("personeria_creditor",)
 CYCLIC_PARTS = ("hour", "day_of_year", "day", "weekday")
+# Codes besides the participants that have an input: soles, two channels, rejected.
+ENCODED_CODES = (("currency", "604"), ("channel", "91"), ("channel", INVALID), ("channel", "15"), ("response_code", "05"))
+LISTED_CHANNELS = bh.SHARE_CHANNELS
+# Channels whose trailing share is an input: unlisted ones, mobile, web, cash machine.
+MODEL_CHANNELS = ("other", "91", "15", "90")
+NATURAL_PERSON = "Natural"
+MOST_PARTICIPANTS = 1000
 
 
 def _ratio_name(attrs: tuple[str, ...]) -> str:
@@ -74,68 +90,69 @@ def habit_ratio_columns(attrs) -> list[str]:
     return [_ratio_name(s) for s in bh.habit_attribute_sets(attrs)]
 
 
-def one_hot_vocabulary(code_list: DataFrame) -> DataFrame:
-    """(field, code) pairs of the model's fixed one-hot vocabulary, from the code list.
+def one_hot_vocabulary(code_list: DataFrame) -> list[tuple[str, str]]:
+    """(field, code) pairs of the model's one-hot inputs; the code ``invalid`` stands for any unlisted one.
 
-    Fitted once from the code list (not from the scored rows) and stored
-    with the model, so a batch never changes the columns.
+    Each listed participant has an input on both sides.  The list is a fixed
+    catalogue, so a scored batch never changes the inputs; a list too long for
+    model inputs is an error.
     """
-    lookup = code_lookup(code_list)
-    fields = {"debtor_participant_code": "participants", "creditor_participant_code": "participants",
-              "channel": "channel", "currency": "currency", "transaction_type": "transaction_type",
-              "response_code": "response_code"}
-    parts = [lookup.where(F.col("list") == lst).select(F.lit(f).alias("field"), "code")
-             for f, lst in fields.items()]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.distinct()
+    rows = (code_lookup(code_list).where((F.col("list") == "participants") & F.col("code").isNotNull())
+            .select("code").orderBy("code").limit(MOST_PARTICIPANTS + 1).collect())
+    if len(rows) > MOST_PARTICIPANTS:
+        raise ValueError(f"the code list has more than {MOST_PARTICIPANTS} participants")
+    codes = [r["code"] for r in rows] + [INVALID]
+    return [(f, c) for f in ("debtor_participant_code", "creditor_participant_code") for c in codes] + list(ENCODED_CODES)
 
 
-def one_hot_columns(vocab_rows: list) -> list[F.Column]:
-    return [F.coalesce(F.trim(F.col(r["field"])) == r["code"], F.lit(False)).cast("int")
-            .alias(f"{r['field']}_{r['code']}") for r in vocab_rows]
+def one_hot_columns(vocabulary: list[tuple[str, str]]) -> list[F.Column]:
+    """``{field}_{code}`` is 1 when the trimmed code equals it, or is not listed for ``invalid``."""
+    def is_code(field: str, code: str) -> F.Column:
+        if code != INVALID:
+            return F.coalesce(F.trim(F.col(field)) == code, F.lit(False))
+        listed = LISTED_CHANNELS if field == "channel" else [c for f, c in vocabulary if f == field and c != INVALID]
+        return ~F.coalesce(F.trim(F.col(field)).isin(*listed), F.lit(False))
+    return [is_code(f, c).cast("int").alias(f"{f}_{c}") for f, c in vocabulary]
 
 
 def transaction_features(events: DataFrame, code_list: DataFrame, watch_list: DataFrame) -> tuple[DataFrame, dict]:
     """Model input per ordinary transfer, with the three nested feature sets.
 
-    Returns the wide table and a dict of feature lists: ``base`` (ratios,
-    cyclic time, one-hot codes), ``current`` (plus velocity features and
-    payee-id ratios) and ``trial`` (plus channel shares, amount shares,
-    watch-list flags and legal-type ratios).
+    Returns the wide table and a dict of feature lists:
+
+    * ``base``: habit ratios, cyclic time and one-hot codes;
+    * ``current``: plus velocity of payer and pair, payee fan-in, channel
+      shares and payee-id ratios;
+    * ``trial``: plus legal types, day-part velocity, amount shares, the amount
+      and legal-type ratios.
+
+    With 24 listed participants these are 99, 136 and 169 inputs.  The table
+    also carries the watch-list flags, which are no inputs.
     """
-    events = events.persist(StorageLevel.MEMORY_AND_DISK)
-    ordinary = events.where(F.col("transaction_type") == ORDINARY_TRANSFER)
+    events = stored(events, "events")
     sets = bh.habit_attribute_sets(TRIAL_HABIT_ATTRIBUTES)
     ratios = (bh.habit_ratio_rows(
         events, TRIAL_HABIT_ATTRIBUTES, optional=set(TRIAL_HABIT_ATTRIBUTES) - set(BASE_HABIT_ATTRIBUTES)).groupBy("pk")
               .pivot("attribute_set", list(range(len(sets)))).agg(F.first("ratio"))
               .select("pk", *[F.col(f"`{i}`").alias(_ratio_name(s)) for i, s in enumerate(sets)]))
-    # The vocabulary is bounded by the code list (a fixed catalogue).
-    vocab = one_hot_vocabulary(code_list).orderBy("field", "code").collect()
-    cyc = ordinary.select("pk", *cyclic_columns("creation_ts", CYCLIC_PARTS))
-    enc = ordinary.select("pk", *one_hot_columns(vocab))
-    vel = bh.payer_velocity(events)
-    dpv = bh.daypart_velocity(events)
-    pair = bh.pair_velocity(events)
-    fan = bh.payee_fan_in(events)
-    share = bh.channel_share(events)
-    amt = bh.amount_share(events)
-    flags = watchlist_flags(ordinary.select("pk", "debtor_id", "creditor_id"), watch_list).select(
-        "pk", "debtor_listed", "creditor_listed")
-    wide = ordinary.select("pk", "transaction_amount")
-    for part in (ratios, cyc, enc, vel, dpv, pair, fan, share, amt, flags):
+    vocabulary = one_hot_vocabulary(code_list)
+    natural = [F.coalesce(F.col(c) == NATURAL_PERSON, F.lit(False)).cast("int").alias(f"{c}_natural")
+               for c in ("personeria_debtor", "personeria_creditor")]
+    wide = watchlist_flags(events.where(F.col("transaction_type") == ORDINARY_TRANSFER), watch_list).select(
+        "pk", "transaction_amount", "debtor_listed", "creditor_listed", *natural,
+        *cyclic_columns("creation_ts", CYCLIC_PARTS), *one_hot_columns(vocabulary))
+    for part in (ratios, bh.payer_profile(events), bh.pair_velocity(events), bh.payee_fan_in(events)):
         wide = wide.join(part, "pk", "left")
-    cyc_names = [f"{p}_{f}" for p in CYCLIC_PARTS for f in ("sin", "cos")]
-    enc_names = [f"{r['field']}_{r['code']}" for r in vocab]
-    base = habit_ratio_columns(BASE_HABIT_ATTRIBUTES) + cyc_names + enc_names
-    extra_ratios = [c for c in habit_ratio_columns(CURRENT_HABIT_ATTRIBUTES) if c not in base]
-    velocity = [c for c in vel.columns + dpv.columns + pair.columns + fan.columns if c != "pk"]
-    current = base + velocity + extra_ratios
-    trial_ratios = [c for c in habit_ratio_columns(TRIAL_HABIT_ATTRIBUTES) if c not in current]
-    trial = current + [c for c in share.columns + amt.columns if c != "pk"] + \
-        ["transaction_amount", "debtor_listed", "creditor_listed"] + trial_ratios
+    base_ratios, current_ratios, trial_ratios = map(
+        habit_ratio_columns, (BASE_HABIT_ATTRIBUTES, CURRENT_HABIT_ATTRIBUTES, TRIAL_HABIT_ATTRIBUTES))
+    base = (base_ratios + [f"{p}_{f}" for p in CYCLIC_PARTS for f in ("sin", "cos")] + [f"{f}_{c}" for f, c in vocabulary])
+    current = (base + [name for n in DEFAULT_DAYS for name in (
+        f"f{n}d", f"f{n}d_to_creditor", f"unique_debtors_past_{n}d", *(f"prop_{c}_{n}d" for c in MODEL_CHANNELS))]
+               + [c for c in current_ratios if c not in base_ratios])
+    trial = (current + ["personeria_debtor_natural", "personeria_creditor_natural"]
+             + [f"f{n}d_{p}" for n in DEFAULT_DAYS for p in bh.DAY_PART_NAMES]
+             + [f"prop{n}d_amount" for n in DEFAULT_DAYS] + ["transaction_amount"]
+             + [c for c in trial_ratios if c not in current_ratios])
     return wide, {"base": base, "current": current, "trial": trial}
 
 
@@ -161,7 +178,7 @@ def transaction_scoring(spark: SparkSession, events: DataFrame, code_list: DataF
     columns, decoded codes, prediction and risk score after overrides.
     """
     wide, sets = transaction_features(events, code_list, watch_list)
-    wide = wide.persist(StorageLevel.MEMORY_AND_DISK)
+    wide = stored(wide, "model-inputs")
     train = wide.join(training_rows(events).select("pk"), "pk", "left_semi")
     outputs = []
     for version in ("base", "current"):
@@ -191,14 +208,15 @@ def build_forest_fit(spark: SparkSession, base_dir: str) -> DataFrame:
     return scored.select("pk", "decision", "outlier")
 
 
-def build_forest_predict(spark: SparkSession, base_dir: str) -> DataFrame:
+def build_forest_predict(spark: SparkSession, base_dir: str, model_path: str | None = None) -> DataFrame:
+    """Decision and outlier flag of every transfer by a stored forest."""
     events = _events(spark, base_dir)
-    model, _ = fit_compact_model(events)
+    model = compact_model(spark, events, model_path)
     feats = compact_features(events)
     return score_isolation_forest(spark, model, feats, ["pk"]).select("pk", "decision", "outlier")
 
 
-def build_feature_attribution(spark: SparkSession, base_dir: str) -> DataFrame:
+def build_feature_attribution(spark: SparkSession, base_dir: str, model_path: str | None = None) -> DataFrame:
     """Per transfer and compact-model feature: Shapley value of the forest's path length.
 
     Each row also carries the feature's mean absolute value over all
@@ -206,7 +224,7 @@ def build_feature_attribution(spark: SparkSession, base_dir: str) -> DataFrame:
     per model feature, so it is broadcast back by feature.
     """
     events = _events(spark, base_dir)
-    model, _ = fit_compact_model(events)
+    model = compact_model(spark, events, model_path)
     wide = forest_attribution(spark, model, compact_features(events), ["pk"]).persist(StorageLevel.MEMORY_AND_DISK)
     long = attribution_long(wide, model.features)
     ranking = feature_ranking(long)
@@ -214,17 +232,17 @@ def build_feature_attribution(spark: SparkSession, base_dir: str) -> DataFrame:
                                                              "importance_rank")
 
 
-def build_risk_score(spark: SparkSession, base_dir: str) -> DataFrame:
+def build_risk_score(spark: SparkSession, base_dir: str, model_path: str | None = None) -> DataFrame:
     events = _events(spark, base_dir)
-    model, _ = fit_compact_model(events)
+    model = compact_model(spark, events, model_path)
     scored = score_isolation_forest(spark, model, compact_features(events), ["pk"])
     return scored.select("pk", "decision",
                          risk_score(F.col("decision"), model.score_min, model.score_max).alias("score"))
 
 
-def build_score_overrides(spark: SparkSession, base_dir: str) -> DataFrame:
+def build_score_overrides(spark: SparkSession, base_dir: str, model_path: str | None = None) -> DataFrame:
     events = _events(spark, base_dir)
-    model, _ = fit_compact_model(events)
+    model = compact_model(spark, events, model_path)
     scored = score_isolation_forest(spark, model, compact_features(events), ["pk"]).select(
         "pk", F.col("outlier").alias("prediction"),
         risk_score(F.col("decision"), model.score_min, model.score_max).alias("score"))
@@ -277,9 +295,23 @@ def build_align_features(spark: SparkSession, base_dir: str) -> DataFrame:
     return align_features(wide, ["pk"], sets["current"], fill=0.0, as_vector="features")
 
 
-def build_transaction_scoring(spark: SparkSession, base_dir: str) -> DataFrame:
-    return transaction_scoring(spark, _events(spark, base_dir), load(spark, base_dir, "code_list"),
-                               load(spark, base_dir, "watch_list"), load(spark, base_dir, "fraud_runs"))
+def build_transaction_scoring(spark: SparkSession, base_dir: str, path: str | None = None) -> DataFrame:
+    """Write the runs' predictions of both model versions, one folder per version."""
+    scored = transaction_scoring(spark, _events(spark, base_dir), load(spark, base_dir, "code_list"),
+                                 load(spark, base_dir, "watch_list"), load(spark, base_dir, "fraud_runs"))
+    return stored(scored, "run-predictions", ["model_version"], path)
+
+
+def build_run_status(spark: SparkSession, base_dir: str, model_path: str | None = None) -> DataFrame:
+    """Score the transfers of all runs with the compact forest; return each run's events and status."""
+    events = _events(spark, base_dir)
+
+    def score(runs: DataFrame) -> None:
+        rows = compact_features(events).join(events.join(runs, "run_id", "left_semi").select("pk"), "pk", "left_semi")
+        stored(score_isolation_forest(spark, compact_model(spark, events, model_path), rows, ["pk"]), "run-scores")
+
+    return score_runs(load(spark, base_dir, "fraud_runs"), load(spark, base_dir, "transfers"), score,
+                      scratch_path(spark, "run-marks"))
 
 
 def _feature_correlation_sql() -> str:
@@ -301,11 +333,12 @@ d AS (SELECT e.transaction_amount, pv.f1d, pv.f7d, pv.f30d, pv.f90d FROM e JOIN
 FEATURE_CORRELATION_SQL = _feature_correlation_sql()
 
 
-def build_append_predictions(spark: SparkSession, base_dir: str, model_version: str = "compact-1") -> DataFrame:
+def build_append_predictions(spark: SparkSession, base_dir: str, model_version: str = "compact-1",
+                             model_path: str | None = None) -> DataFrame:
     """Append scored transfers (with overrides) to a prediction table partitioned by run and version."""
     from pitlake.sources.jdbc import append_predictions_parquet
     events = _events(spark, base_dir)
-    model, _ = fit_compact_model(events)
+    model = compact_model(spark, events, model_path)
     scored = score_isolation_forest(spark, model, compact_features(events), ["pk"]).select(
         "pk", F.col("outlier").alias("prediction"),
         risk_score(F.col("decision"), model.score_min, model.score_max).alias("score"))
@@ -313,7 +346,5 @@ def build_append_predictions(spark: SparkSession, base_dir: str, model_version:
                             load(spark, base_dir, "watch_list"))
     rows = apply_overrides(scored.join(flags, "pk")).drop("debtor_listed", "creditor_listed")
     path = scratch_path(spark, "predictions")
-    append_predictions_parquet(rows, model_version, path)
-    # Re-running the same run and version replaces its partition, never duplicates.
-    append_predictions_parquet(rows, model_version, path)
+    append_predictions_parquet(stored(rows, "scored-transfers"), model_version, path)
     return spark.read.parquet(path)

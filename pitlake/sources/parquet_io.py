@@ -9,6 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from pitlake.session import scratch_path
+
 
 def write_partitioned(df: DataFrame, path: str, partition_cols: Sequence[str] = ("periodo",),
                       mode: str = "overwrite") -> None:
@@ -20,6 +22,20 @@ def write_partitioned(df: DataFrame, path: str, partition_cols: Sequence[str] =
     (df.hint("rebalance", *[F.col(c) for c in partition_cols]).write.mode(mode).partitionBy(*partition_cols).parquet(path))
 
 
+def stored(df: DataFrame, name: str, partition_cols: Sequence[str] = (), path: str | None = None) -> DataFrame:
+    """Write a result as a table and read it back, with the same columns and types.
+
+    Without a path the table gets a new folder below the shared checkpoint root.
+    Writing the same rows to a path again leaves the table as it is.
+    """
+    path = path or scratch_path(df.sparkSession, name)
+    if partition_cols:
+        write_partitioned(df, path, partition_cols)
+    else:
+        df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
+
+
 def read_partitioned(spark: SparkSession, path: str, periods: Sequence[int] | None = None,
                      partition_col: str = "periodo") -> DataFrame:
     """Read a partitioned dataset; a period list becomes a partition filter."""
