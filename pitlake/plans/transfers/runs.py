@@ -13,6 +13,7 @@ from pitlake.sources.parquet_io import stored
 from pitlake.sources.tables import load
 
 HISTORY_DAYS = 90
+RANKING_SHARES = 32
 STATUS_PENDING = 0
 STATUS_STARTED = 1
 STATUS_DONE = 2
@@ -84,6 +85,17 @@ def first_pending_run(spark: SparkSession, runs: DataFrame):
     return rows[0] if rows else None
 
 
+def near_run(transfers: DataFrame, run) -> DataFrame:
+    """Raw rows that a run or its history can use.
+
+    All versions of a message share date and run, so this filter may come before
+    the latest versions are picked, and it reaches the scan.
+    """
+    first = run["run_date"] - datetime.timedelta(days=HISTORY_DAYS)
+    return transfers.where((F.col("creation_date") >= F.lit(first)) & (F.col("creation_date") <= F.lit(run["run_end_datetime"].date()))
+                           | (F.col("run_id") == run["run_id"]))
+
+
 def run_history(events: DataFrame, run) -> DataFrame:
     """The run's events plus its payers' other events of the preceding 90 days."""
     start: datetime.date = run["run_date"] - datetime.timedelta(days=HISTORY_DAYS)
@@ -132,8 +144,9 @@ def sample_training_set(events: DataFrame, first_day=None, last_day=None, seed:
     """Up to ``payers_per_day`` random payers per sample day, with their recent events.
 
     Ordinary, not-own-account transfers.  Payers are ranked per day by a
-    seeded hash, so the pick is reproducible and independent of partitioning;
-    Spark limits each day's ranking before the shuffle.
+    seeded hash, so the pick is reproducible and independent of partitioning.
+    They are ranked within shares of each day first: the final ranking of a day
+    gets at most ``RANKING_SHARES × payers_per_day`` payers however many there are.
     """
     from pyspark.sql import Window
     from pitlake.plans.transfers.events import ORDINARY_TRANSFER, OWN_ACCOUNT
@@ -150,8 +163,12 @@ def sample_training_set(events: DataFrame, first_day=None, last_day=None, seed:
     active = (ev.select(F.col("creation_date").alias("sample_day"), "debtor_id").distinct()
               .join(F.broadcast(days), (F.col("sample_day") >= F.col("_lo")) & (F.col("sample_day") <= F.col("_hi")))
               .select("sample_day", "debtor_id"))
-    w = Window.partitionBy("sample_day").orderBy(F.xxhash64(F.lit(seed), "sample_day", "debtor_id"), "debtor_id")
-    picked = active.withColumn("_r", F.row_number().over(w)).where(F.col("_r") <= payers_per_day).drop("_r")
+    draw = [F.xxhash64(F.lit(seed), "sample_day", "debtor_id"), F.col("debtor_id")]
+    share = F.pmod(F.xxhash64("debtor_id"), F.lit(RANKING_SHARES))
+    picked = active
+    for group in (["sample_day", share], ["sample_day"]):
+        rank = F.row_number().over(Window.partitionBy(*group).orderBy(*draw))
+        picked = picked.withColumn("_r", rank).where(F.col("_r") <= payers_per_day).drop("_r")
     j = ev.select("pk", "debtor_id", "creation_date").join(picked, "debtor_id")
     j = j.where((F.col("creation_date") <= F.col("sample_day"))
                 & (F.col("creation_date") >= F.date_sub(F.col("sample_day"), history_days)))
@@ -167,10 +184,10 @@ def build_next_pending_run(spark: SparkSession, base_dir: str) -> DataFrame:
 def build_run_history(spark: SparkSession, base_dir: str) -> DataFrame:
     runs = load(spark, base_dir, "fraud_runs")
     run = first_pending_run(spark, runs)
-    events = with_event_time(latest_versions(load(spark, base_dir, "transfers")))
+    transfers = load(spark, base_dir, "transfers")
     if run is None:
-        return events.select("pk", "debtor_id", "creation_ts", F.lit(True).alias("in_run")).limit(0)
-    return run_history(events, run)
+        return with_event_time(transfers).select("pk", "debtor_id", "creation_ts", F.lit(True).alias("in_run")).limit(0)
+    return run_history(with_event_time(latest_versions(near_run(transfers, run))), run)
 
 
 def build_top_payees(spark: SparkSession, base_dir: str) -> DataFrame:
