@@ -50,6 +50,7 @@ def _field_count(col: F.Column) -> F.Column:
 def _read_group(spark: SparkSession, files: list[str], header: list[str], encoding: str) -> DataFrame:
     schema = ", ".join(f"`c{i}` string" for i in range(len(header))) + ", `_corrupt` string"
     df = (spark.read.option("sep", SEPARATOR).option("header", True).option("encoding", encoding)
+          .option("columnPruning", False)  # a parser that skips columns does not see surplus fields
           .option("mode", "PERMISSIVE").option("columnNameOfCorruptRecord", "_corrupt")
           .schema(schema).csv(files))
     # Rows with more fields than the header are skipped; short rows stay padded with nulls.
@@ -82,6 +83,7 @@ def conform_headers(groups: Sequence[tuple[list[str], DataFrame]], aliases: Mapp
                     required: Sequence[str]) -> tuple[DataFrame | None, list[tuple[str, list[str]]]]:
     """Rename header aliases (with or without a leading ``#``) and union the groups.
 
+    Names compare without case; a name that has no alias is put in lower case.
     A group missing a required column is rejected; the list of rejected
     files and missing columns is returned beside the union.
     """
@@ -89,7 +91,7 @@ def conform_headers(groups: Sequence[tuple[list[str], DataFrame]], aliases: Mapp
     kept: list[DataFrame] = []
     rejected: list[tuple[str, list[str]]] = []
     for header, df in groups:
-        mapping = {h: norm.get(h.lstrip("#").strip().lower(), h.lstrip("#").strip()) for h in header}
+        mapping = {h: norm.get(name := h.lstrip("#").strip().lower(), name) for h in header}
         missing = [c for c in required if c not in mapping.values()]
         if missing:
             files = [r["_file"] for r in df.select("_file").distinct().collect()]
@@ -111,9 +113,19 @@ def periods_from_files(df: DataFrame, file_col: str = "_file") -> DataFrame:
 # Header aliases of the billing extract: delivered name (any case, with or
 # without a leading "#") to canonical name.
 BILLING_HEADER_ALIASES = {
-    "periodo": "periodo", "codigo_periodo": "periodo",
-    "cod_alumno": "cod_alumno", "codigo_alumno": "cod_alumno",
-    "tipo_documento": "tipo_documento", "tipo_doc": "tipo_documento",
+    "COD_PERIODO": "periodo",
+    "CODIGO_PERIODO": "periodo",
+    "CODIGO_ALUMNO": "cod_alumno",
+    "COD_TIPODOCUMENTO": "tipo_documento",
+    "TIPO_DOC": "tipo_documento",
+    "BOLETAS_PROGRAMADAS": "cod_documento",
+    "ESTADO_BOLETA": "estado_documento",
+    "FEC_DOCUMENTO": "fecha_documento",
+    "FEC_VENCIMIENTO": "fecha_vencimiento",
+    "MTO_PAGADO": "monto_pagado",
+    "EST_COBRANZADETALLE": "est_cobranza",
+    "FECHA_PAGO": "fecha_pago",
+    "BOLETA_ASOCIADA": "cod_documento_asociado",
 }
 BILLING_REQUIRED = ("periodo", "cod_alumno", "tipo_documento", "cod_documento", "monto")
 
