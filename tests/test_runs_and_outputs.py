@@ -101,10 +101,12 @@ def test_training_sample_takes_the_same_payers_at_any_number_of_shares(spark, mo
 
 def test_run_history_reads_only_the_days_it_needs(spark, sf001):
     transfers = load(spark, sf001, "transfers")
-    run = runs.first_pending_run(spark, load(spark, sf001, "fraud_runs"))
+    busy = runs.run_event_counts(transfers).join(load(spark, sf001, "fraud_runs"), "run_id")
+    run = busy.orderBy(F.desc("events"), "run_id").first()
     near = ev.with_event_time(ev.latest_versions(runs.near_run(transfers, run)))
     whole = ev.with_event_time(ev.latest_versions(transfers))
     assert isinstance(run["run_end_datetime"], datetime)
-    assert {tuple(r) for r in runs.run_history(near, run).collect()} == {tuple(r) for r in runs.run_history(whole, run).collect()}
+    got = {tuple(r) for r in runs.run_history(near, run).collect()}
+    assert got == {tuple(r) for r in runs.run_history(whole, run).collect()} and len(got) >= run["events"] > 0
     plan = near._jdf.queryExecution().executedPlan().toString()
     assert "creation_date" in plan.split("PushedFilters")[1].split("ReadSchema")[0]
