@@ -23,10 +23,22 @@ DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 IP = re.compile(r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++")
 CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
-IBAN = re.compile(r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){11,30}(?![A-Za-z0-9])")
+IBAN = re.compile(r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?= ?[A-Z0-9])")
 SOCIAL = re.compile(r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])")
 DIAL = re.compile(r"(?<![0-9+.-])\(?[0-9]{3}\)?[ .-][0-9]{3}[ .-][0-9]{4}(?![0-9-])")
 
+# Letters and digits of an account number by country code, code and check digits included.
+IBAN_LENGTH = {country: n for n, countries in {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "AO CV GW LY MZ PT ST", 26: "DZ IR IS TR",
+    27: "BI CF CG CM DJ FR GA GQ GR IT KM MC MG MR SM TD", 28: "AL AZ BF BJ BY CI CY DO EG GT HN HU LB MA ML NE NI PL SN SV TG",
+    29: "BR PS QA UA", 30: "JO KW MU YE", 31: "MT SC", 32: "LC", 33: "RU",
+}.items() for country in countries.split()}
+IBAN_REST = {n: re.compile(rf"(?: ?[A-Z0-9]){{{n - 4}}}(?![A-Za-z0-9])") for n in set(IBAN_LENGTH.values())}
+# Countries without a prescribed length: all that follows.
+IBAN_OPEN = re.compile(r"(?: ?[A-Z0-9]){11,30}(?![A-Za-z0-9])")
+
 BASE_KINDS = ("email", "ip", "card", "phone")
 KINDS = (*BASE_KINDS, "iban", "social", "dial")
 # Score by form and validator alone, and words within reach that raise or lower it.
@@ -71,6 +83,17 @@ def emails(text: str) -> Iterator[tuple[int, int]]:
         at = text.find("@", max(at + 1, done))
 
 
+def accounts(text: str) -> Iterator[tuple[int, int]]:
+    """Leftmost account numbers that do not overlap, each as long as its country prescribes."""
+    done = 0
+    for m in IBAN.finditer(text):
+        start = m.start()
+        rest = start >= done and IBAN_REST.get(IBAN_LENGTH.get(m[0][:2]), IBAN_OPEN).match(text, m.end())
+        if rest and mod97(text[start : rest.end()].replace(" ", "")):
+            done = rest.end()
+            yield start, done
+
+
 def _proposed(text: str) -> Iterator[tuple[str, int, int]]:
     """Spans whose validator agrees, by kind and start."""
     yield from (("email", a, b) for a, b in emails(text))
@@ -81,7 +104,7 @@ def _proposed(text: str) -> Iterator[tuple[str, int, int]]:
             yield "card", *m.span()
     if "+" in text:
         yield from (("phone", *m.span()) for m in PHONE.finditer(text) if 9 <= len(_digits(m[0])) <= 15)
-    yield from (("iban", *m.span()) for m in IBAN.finditer(text) if mod97(m[0].replace(" ", "")))
+    yield from (("iban", a, b) for a, b in accounts(text))
     yield from (("social", *m.span()) for m in SOCIAL.finditer(text))
     yield from (("dial", *m.span()) for m in DIAL.finditer(text))
 

@@ -165,6 +165,8 @@ def test_personal_data_is_found_and_masked(docs):
 @pytest.mark.parametrize("text, kinds", [
     ("card 4111 1111 1111 1112", []), ("300.1.1.1 and 1.2.3", []), ("a@b", []), ("a@b.c_d@e.f", ["email", "email"]),
     ("account GB82 WEST 1234 5698 7654 32", ["iban"]), ("GB82 WEST 1234 5698 7654 33", []),
+    ("IBAN DE89 3704 0044 0532 0130 00 BIC COBADEFF", ["iban"]), ("DE89 3704 0044 0532 0130 00 12345", ["iban"]),
+    ("DE89370400440532013000 GB82 WEST 1234 5698 7654 32", ["iban", "iban"]), ("DE89 3704 0044 0532 0130 001", []),
     ("ssn 078-05-1120", ["social"]), ("part 078-05-1120", []), ("1.2.3.4.5.6.7.8", ["ip", "ip"]), ("9" * 50_000, []),
 ])
 def test_validators_and_context_decide(text, kinds):
@@ -172,6 +174,11 @@ def test_validators_and_context_decide(text, kinds):
     assert [s[0] for s in pii.find_spans(text)] == kinds
 
 
+def test_account_number_is_masked_without_the_words_after_it():
+    """The number is a published example."""
+    assert pii.mask_text("IBAN DE89 3704 0044 0532 0130 00 BIC COBADEFF") == "IBAN <IBAN> BIC COBADEFF"
+
+
 def test_quality_model_separates_held_out_rows(spark):
     good = [(i, " ".join(["the house stands near a quiet river."] * (3 + i % 7)) + f" It is {i}.") for i in range(0, 400, 2)]
     poor = [(i, "BUY!! NOW$$ " * (2 + i % 9) + "###") for i in range(1, 400, 4)]
