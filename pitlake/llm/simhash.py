@@ -15,7 +15,7 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitlake.llm.common import written
@@ -174,6 +174,24 @@ def near_fingerprints(prints: DataFrame, radius: int = MAX_BITS) -> DataFrame:
     return connected_components(buckets.mapInArrow(_link_buckets(radius), "u long, v long"))
 
 
+def simhash(text: Column, shingle: int = SHINGLE_WORDS) -> Column:
+    """Fingerprint of a text column; null texts count as empty."""
+
+    @F.arrow_udf("long")
+    def prints(texts: pa.Array) -> pa.Array:
+        return pa.array([fingerprint(t or b"", shingle) for t in texts.cast(pa.binary()).to_pylist()], pa.int64())
+
+    return prints(text)
+
+
+def _classes(prints: DataFrame, value: Column, radius: int) -> DataFrame:
+    """fp, least (the smallest ``value`` of its rows) and root (equal for linked ones) of each distinct fingerprint."""
+    smallest = prints.groupBy("fp").agg(F.min(value).alias("least"))
+    linked = near_fingerprints(smallest.select("fp"), radius)
+    return written(smallest.join(linked, smallest["fp"] == linked["node"], "left")
+                   .select("fp", "least", F.coalesce("root", "fp").alias("root")), "classes")
+
+
 def with_component(docs: DataFrame, shingle: int = SHINGLE_WORDS, radius: int = MAX_BITS) -> DataFrame:
     """doc_id, fp and component_id (the smallest doc_id reachable over links) of every document.
 
@@ -182,24 +200,25 @@ def with_component(docs: DataFrame, shingle: int = SHINGLE_WORDS, radius: int =
     groups of copies are never expanded into pairs.
     """
     ship_library(docs.sparkSession)
-
-    @F.arrow_udf("long")
-    def simhash(text: pa.Array) -> pa.Array:
-        return pa.array([fingerprint(t or b"", shingle) for t in text.cast(pa.binary()).to_pylist()], pa.int64())
-
-    prints = written(docs.select("doc_id", simhash("text").alias("fp")), "fingerprints")
-    smallest = prints.groupBy("fp").agg(F.min("doc_id").alias("least"))
-    linked = near_fingerprints(smallest.select("fp"), radius)
-    classes = written(smallest.join(linked, smallest["fp"] == linked["node"], "left")
-                      .select("fp", "least", F.coalesce("root", "fp").alias("root")), "classes")
+    prints = written(docs.select("doc_id", simhash(F.col("text"), shingle).alias("fp")), "fingerprints")
+    classes = _classes(prints, F.col("doc_id"), radius)
     ids = classes.groupBy("root").agg(F.min("least").alias("component_id"))
     return prints.join(classes.join(ids, "root").select("fp", "component_id"), "fp").select("doc_id", "fp", "component_id")
 
 
 def drop_near_duplicates(docs: DataFrame, shingle: int = SHINGLE_WORDS, radius: int = MAX_BITS) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates."""
-    kept = with_component(docs, shingle, radius).filter("doc_id = component_id").select(F.col("doc_id").alias("kept_id"))
-    return docs.join(kept.distinct(), F.col("doc_id") == F.col("kept_id"), "left_semi")
+    """Keep exactly one row of each group of near duplicates: the one with the smallest id.
+
+    Rows are numbered and written first, so repeated rows and rows without an
+    id are told apart.  A row without an id is kept only where its group has no id.
+    """
+    ship_library(docs.sparkSession)
+    numbered = docs.withColumn("_row", F.monotonically_increasing_id())
+    rows = written(numbered.withColumn("_fp", simhash(F.col("text"), shingle)), "numbered-documents")
+    first = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", F.col("_row").alias("row"))
+    classes = _classes(rows.withColumnRenamed("_fp", "fp"), first, radius)
+    kept = classes.groupBy("root").agg(F.min("least").alias("least")).select(F.col("least.row").alias("_row"))
+    return rows.join(kept, "_row", "left_semi").select(*docs.columns)
 
 
 def build_near_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:

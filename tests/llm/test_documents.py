@@ -90,6 +90,16 @@ def test_fingerprints_and_groups(spark, lake):
     assert [rows[i]["component_id"] for i in range(len(TEXTS))] == group
 
 
+def test_one_row_of_each_group_of_near_duplicates_stays(spark):
+    """Made-up rows: repeated ones, copies under other ids, and rows without an id."""
+    one, two, three, four = (f"{w} tells of quite different things than {w[::-1]} does" for w in ("river", "copper", "window", "harvest"))
+    rows = [(1, one), (1, one), (2, one), (None, one), (None, two), (3, three), (3, three), (4, None), (None, ""), (None, four), (None, four)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    kept = simhash.drop_near_duplicates(docs)
+    assert kept.columns == docs.columns
+    assert sorted(map(tuple, kept.collect()), key=str) == sorted([(1, one), (None, two), (3, three), (4, None), (None, four)], key=str)
+
+
 @pytest.mark.parametrize("radius", [1, 2, 3])
 def test_bit_sliced_links_equal_pairwise_comparison(radius):
     rng = np.random.default_rng(radius)
