@@ -33,6 +33,7 @@ def _gaps(x: np.ndarray, norms: np.ndarray, q: np.ndarray, ids: np.ndarray) -> n
 def beam_search(x: np.ndarray, edges: np.ndarray, start: int, q: np.ndarray, beam: int) -> np.ndarray:
     """Rows in the final beam of each query, -1 for none; all queries advance together."""
     n, norms = len(x), np.einsum("ij,ij->i", x, x)
+    expand = min(EXPAND, beam)
     out = np.empty((len(q), beam), np.int64)
     for at in range(0, len(q), STEP):
         some = q[at : at + STEP]
@@ -44,7 +45,7 @@ def beam_search(x: np.ndarray, edges: np.ndarray, start: int, q: np.ndarray, bea
         ids[:, 0], todo[:, 0], seen[:, start] = start, True, True
         gap[:, 0] = _gaps(x, norms, some, ids[:, :1])[:, 0]
         while todo.any():
-            pick = np.argpartition(np.where(todo, gap, np.inf), EXPAND - 1, axis=1)[:, :EXPAND]
+            pick = np.argpartition(np.where(todo, gap, np.inf), expand - 1, axis=1)[:, :expand]
             go = todo[rows, pick]
             todo[rows, pick] = False
             new = np.where(go[:, :, None], edges[ids[rows, pick]], -1).reshape(len(some), -1)
@@ -108,13 +109,19 @@ def build_graph(x: np.ndarray, degree: int = DEGREE, beam: int = BUILD_BEAM) ->
 
 def search_graph(ids: np.ndarray, x: np.ndarray, query_ids: np.ndarray, q: np.ndarray, k: int = NEAREST,
                  beam: int = SEARCH_BEAM) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The k nearest rows found for each query, with exact distances; equal vectors share one place in the graph."""
+    """The k nearest rows found for each query, with exact distances; equal vectors share one place in the graph.
+
+    Where the beam has room for all distinct vectors, every one is compared and no graph is built.
+    """
     distinct, place = np.unique(x, axis=0, return_inverse=True)
     members = np.argsort(place.ravel(), kind="stable")
     begins = np.searchsorted(place.ravel()[members], np.arange(len(distinct) + 1))
-    small = distinct.astype(np.float32)
-    edges, start = build_graph(small)
-    found = beam_search(small, edges, start, q.astype(np.float32), min(beam, len(distinct)))
+    if len(distinct) <= beam:
+        found = np.broadcast_to(np.arange(len(distinct)), (len(q), len(distinct)))
+    else:
+        small = distinct.astype(np.float32)
+        edges, start = build_graph(small)
+        found = beam_search(small, edges, start, q.astype(np.float32), beam)
     out = []
     for own, v, near in zip(query_ids, q, found):
         near = near[near >= 0]

@@ -35,6 +35,26 @@ def test_nearest_vectors_recall(vectors):
     assert hits / total >= 0.9
 
 
+@pytest.mark.parametrize("n", [1, 2, 3])
+def test_few_vectors_are_all_found(spark, n):
+    few = spark.createDataFrame([(i, [float(i), 1.0]) for i in range(n)], "vec_id long, embedding array<float>")
+    rows = neighbours.nearest_neighbours(few, few).collect()
+    assert sorted((r["query_id"], r["vec_id"], r["score"]) for r in rows) == [
+        (i, j, abs(i - j)) for i in range(n) for j in range(n) if i != j]
+
+
+def test_query_of_a_rare_length_finds_its_like(spark, vectors):
+    rare = spark.createDataFrame([(2000, [1.0, 3.0])], "vec_id long, embedding array<float>")
+    rows = neighbours.nearest_neighbours(vectors.union(rare), rare).collect()
+    assert [tuple(r) for r in rows] == [(2000, 1, 1204, 1.0)]
+
+
+def test_narrow_beam_finds_the_nearest():
+    x = np.arange(12.0).reshape(6, 2)
+    rows = neighbours.search_graph(np.arange(6), x, np.array([9]), x[:1], k=1, beam=2)
+    assert [c.tolist() for c in rows] == [[9], [0], [0.0]]
+
+
 def test_largest_products_are_exact(vectors):
     rows = inner_products.largest_products(vectors, vectors.filter("vec_id % 20 = 0")).collect()
     ids, x = valid(vectors, zero=True)
