@@ -22,7 +22,7 @@ HIGHEST = 5
 QUERY_EVERY = 50
 SCALE = 256
 LEAF = 32
-PLACES = 1 << 13  # above the rows of a shard
+NONE = -(2**63 - 1)  # below every score
 
 
 @dataclass
@@ -56,21 +56,25 @@ def cover_tree(x: np.ndarray, rows: np.ndarray) -> Node:
 
 
 class Best:
-    """The k best keys of each query; a key is a score with the row's place, so ties go to the first row."""
+    """The k best scores of each query with their rows; of equal scores the first row counts."""
 
     def __init__(self, x: np.ndarray, q: np.ndarray, own: np.ndarray, k: int) -> None:
         self.x, self.q, self.own = x, q, own
-        self.keys = np.full((len(q), k), np.iinfo(np.int64).min)
+        self.scores, self.rows = np.full((len(q), k), NONE), np.full((len(q), k), len(x))
+        largest = np.abs(x).max(initial=0) * np.abs(q).max(initial=0) * x.shape[1]
+        self.kind = np.float64 if largest < 2**53 else np.int64  # doubles hold whole products up to 2**53
 
     def meet(self, queries: np.ndarray, rows: np.ndarray) -> None:
-        scores = np.rint(self.q[queries] @ self.x[rows].T).astype(np.int64)
-        keys = scores * PLACES + (PLACES - 1 - rows)
-        keys[self.own[queries][:, None] == rows] = np.iinfo(np.int64).min
-        k = self.keys.shape[1]
-        self.keys[queries] = np.partition(np.concatenate([self.keys[queries], keys], 1), -k, axis=1)[:, -k:]
+        scores = (self.q[queries].astype(self.kind) @ self.x[rows].T.astype(self.kind)).astype(np.int64)
+        scores[self.own[queries][:, None] == rows] = NONE
+        scores = np.concatenate([self.scores[queries], scores], 1)
+        places = np.concatenate([self.rows[queries], np.broadcast_to(rows, (len(queries), len(rows)))], 1)
+        best = np.lexsort((places, -scores))[:, : self.scores.shape[1]]
+        self.scores[queries] = np.take_along_axis(scores, best, 1)
+        self.rows[queries] = np.take_along_axis(places, best, 1)
 
     def worst(self, queries: np.ndarray) -> float:
-        return float(self.keys[queries].min()) / PLACES - 1
+        return float(self.scores[queries].min())
 
 
 def search_pair(best: Best, asked: Node, data: Node) -> None:
@@ -94,9 +98,8 @@ def search_trees(ids: np.ndarray, x: np.ndarray, query_ids: np.ndarray, q: np.nd
     own = np.where((own < len(ids)) & (ids[np.minimum(own, len(ids) - 1)] == query_ids), own, -1)
     best = Best(x, q, own, k)
     search_pair(best, cover_tree(q, np.arange(len(q))), cover_tree(x, np.arange(len(x))))
-    asked, place = np.nonzero(best.keys > np.iinfo(np.int64).min)
-    keys = best.keys[asked, place]
-    return query_ids[asked], ids[PLACES - 1 - keys % PLACES], keys // PLACES
+    asked, place = np.nonzero(best.scores > NONE)
+    return query_ids[asked], ids[best.rows[asked, place]], best.scores[asked, place]
 
 
 def whole_components(vector: str) -> Column:

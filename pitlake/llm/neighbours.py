@@ -126,7 +126,8 @@ def search_graph(ids: np.ndarray, x: np.ndarray, query_ids: np.ndarray, q: np.nd
     for own, v, near in zip(query_ids, q, found):
         near = near[near >= 0]
         gap = np.sqrt(((distinct[near] - v) ** 2).sum(axis=1))
-        order = np.argsort(gap, kind="stable")[: k + 1]
+        order = np.argsort(gap, kind="stable")
+        order = order[gap[order] <= gap[order[min(k, len(order) - 1)]]]  # with all that tie with the last place
         rows = [members[begins[j] : min(begins[j + 1], begins[j] + k + 1)] for j in near[order]]
         gaps, rows = np.repeat(gap[order], [len(r) for r in rows]), np.concatenate(rows)
         best = [i for i in np.lexsort((ids[rows], gaps)) if ids[rows[i]] != own][:k]

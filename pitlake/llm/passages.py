@@ -310,11 +310,12 @@ def cut_spans(text: bytes, starts: np.ndarray, lengths: np.ndarray) -> tuple[int
 def repeated_spans(docs: DataFrame) -> DataFrame:
     """(doc_id, spans) with the spans (start, length), in bytes, that an earlier document already has.
 
-    A doc_id names one document; null texts are empty.  Spans of a document may
-    overlap.  Documents without any have no row.
+    A doc_id names one document; null texts are empty.  Documents without an id
+    are neither earlier nor later than others and have no spans.  Spans of a document
+    may overlap.  Documents without any have no row.
     """
     ship_library(docs.sparkSession)
-    docs = docs.select("doc_id", "text").filter(F.octet_length("text") >= WINDOW)
+    docs = docs.select("doc_id", "text").filter(F.col("doc_id").isNotNull() & (F.octet_length("text") >= WINDOW))
     shards = max(8, (docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // SHARD_BYTES)
     names = (docs.mapInArrow(_deal_names(shards), "shard long, names binary, ids binary")
              .repartition(shards, "shard").sortWithinPartitions("shard").mapInArrow(_shared_names, "doc_id long, name long"))

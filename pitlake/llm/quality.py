@@ -134,23 +134,32 @@ def held_out(doc_id: str = "doc_id") -> Column:
     return F.crc32(F.col(doc_id).cast("string").cast("binary")) % FOLDS == 0
 
 
+def learned_model(stats: DataFrame, labels: DataFrame) -> QualityModel:
+    """The model of all labelled rows outside the held-out fold."""
+    taught = labels.filter(F.col("quality").isin(0, 1)).select("doc_id", "quality")
+    return fit_quality(stats.filter(~held_out()).join(taught, "doc_id"))
+
+
 def score_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """doc_id, held_out and score of every row of ``docs``.
 
     The model learns from all labelled rows outside the held-out fold.  Null
-    texts are scored as empty ones; labels other than 0 and 1 are ignored.
+    texts are scored as empty ones; labels other than 0 and 1 are ignored.  A row
+    without an id has a score and null for ``held_out``.
     """
     ship_library(docs.sparkSession)
     stats = written(docs.select("doc_id", statistics_column(F.col("text")).alias("stats")), "text-statistics")
-    taught = labels.filter(F.col("quality").isin(0, 1)).select("doc_id", "quality")
-    model = fit_quality(stats.filter(~held_out()).join(taught, "doc_id"))
+    model = learned_model(stats, labels)
     return stats.select("doc_id", held_out().alias("held_out"), score_column(model, F.col("stats")).alias("score"))
 
 
 def keep_good_documents(docs: DataFrame, labels: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
-    """The documents that score at least ``threshold``."""
-    good = score_documents(docs, labels).filter(F.col("score") >= threshold).select(F.col("doc_id").alias("good_id"))
-    return docs.join(good, F.col("doc_id").eqNullSafe(F.col("good_id")), "left_semi")
+    """The rows of ``docs`` that score at least ``threshold``; each row is judged by its own text."""
+    ship_library(docs.sparkSession)
+    rows = written(docs.select(F.struct("*").alias("doc"), statistics_column(F.col("text")).alias("stats")), "documents-with-statistics")
+    model = learned_model(rows.select("doc.doc_id", "stats"), labels)
+    good = rows.filter(score_column(model, F.col("stats")) >= threshold)
+    return good.select(*[F.col("doc")[c].alias(c) for c in docs.columns])
 
 
 def build_quality_scores(spark: SparkSession, base_dir: str) -> DataFrame:

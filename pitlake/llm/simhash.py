@@ -213,12 +213,12 @@ def drop_near_duplicates(docs: DataFrame, shingle: int = SHINGLE_WORDS, radius:
     id are told apart.  A row without an id is kept only where its group has no id.
     """
     ship_library(docs.sparkSession)
-    numbered = docs.withColumn("_row", F.monotonically_increasing_id())
-    rows = written(numbered.withColumn("_fp", simhash(F.col("text"), shingle)), "numbered-documents")
-    first = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", F.col("_row").alias("row"))
-    classes = _classes(rows.withColumnRenamed("_fp", "fp"), first, radius)
-    kept = classes.groupBy("root").agg(F.min("least").alias("least")).select(F.col("least.row").alias("_row"))
-    return rows.join(kept, "_row", "left_semi").select(*docs.columns)
+    rows = written(docs.select(F.struct("*").alias("doc"), F.monotonically_increasing_id().alias("row"),
+                               simhash(F.col("text"), shingle).alias("fp")), "numbered-documents")
+    first = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "row")
+    classes = _classes(rows.select("doc.doc_id", "row", "fp"), first, radius)
+    kept = classes.groupBy("root").agg(F.min("least").alias("least")).select("least.row")
+    return rows.join(kept, "row", "left_semi").select(*[F.col("doc")[c].alias(c) for c in docs.columns])
 
 
 def build_near_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -37,12 +37,13 @@ def search_shards(vectors: DataFrame, queries: DataFrame, k: int, score_type: st
                   search: Callable[[np.ndarray, np.ndarray, np.ndarray, np.ndarray], tuple]) -> DataFrame:
     """The k best rows for each query: query_id, rank (from 1), vec_id, score.
 
-    Both tables have ``vec_id`` and ``embedding``; only vectors of equal length
-    meet.  ``search(ids, vectors, query_ids, queries)`` gets a shard by rising id
+    Both tables have ``vec_id`` and ``embedding``; a vec_id names one vector, and
+    repeated rows count once.  Only vectors of equal length meet.  ``search(ids, vectors, query_ids, queries)`` gets a shard by rising id
     and returns arrays of query ids, ids and scores without a query's own row.
     """
     spark = vectors.sparkSession
     ship_library(spark)
+    vectors, queries = (t.select("vec_id", "embedding").distinct() for t in (vectors, queries))
     shards = -(-vectors.count() // SHARD_ROWS) or 1
     blocks = -(-queries.count() // QUERY_ROWS) or 1
     kind = pa.schema([("query_id", pa.int64()), ("vec_id", pa.int64()), ("score", pa.float64() if score_type == "double" else pa.int64())])

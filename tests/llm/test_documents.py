@@ -202,6 +202,30 @@ def test_quality_model_separates_held_out_rows(spark):
     assert quality.keep_good_documents(docs.limit(0), labels).count() == 0
 
 
+def test_rows_without_id_are_judged_by_their_own_text(spark):
+    """Good and poor rows share a missing id; a column is named as one of the model's own."""
+    good, poor = "The river runs past the old mill and on to the sea. " * 8, "$$$ buy !!! ### now %%% " * 20
+    rows = [(i, good + str(i) if i % 2 else poor + str(i), "x") for i in range(200)] + [(None, good, "y"), (None, poor, "y")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, good_id string")
+    labels = spark.createDataFrame([(i, i % 2) for i in range(200)], "doc_id long, quality int")
+    kept = quality.keep_good_documents(docs, labels)
+    assert kept.columns == docs.columns
+    assert [r["text"] for r in kept.filter("doc_id is null").collect()] == [good]
+
+
+def test_near_duplicates_leave_other_columns_alone(spark):
+    docs = spark.createDataFrame([(1, "a b c", 7, 8, 9), (2, "a b c", 5, 6, 7), (3, "d e f", 3, 4, 5)],
+                                 "doc_id long, text string, fp long, row long, _row long")
+    assert sorted(map(tuple, simhash.drop_near_duplicates(docs).collect())) == [(1, "a b c", 7, 8, 9), (3, "d e f", 3, 4, 5)]
+
+
+def test_documents_without_id_keep_their_passages(spark, tmp_path):
+    text = "x" * 30 + SHARED
+    spark.createDataFrame([(None, text), (1, text), (2, text)], "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    rows = {r["doc_id"]: r["n_removed"] for r in passages.build_repeated_passages(spark, str(tmp_path)).collect()}
+    assert rows == {None: 0, 1: 0, 2: len(text)}
+
+
 def test_packing_keeps_every_token_once(spark, lake):
     encoder = packing.WordIds(packing.default_tokenizer())
     rows = packing.build_packed_sequences(spark, lake[0]).collect()

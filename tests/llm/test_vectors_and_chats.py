@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 
 from pitlake.llm import chats, inner_products, neighbours
+from pitlake.llm import vectors as shards
 
 
 @pytest.fixture(scope="module")
@@ -21,7 +22,13 @@ def valid(vectors, zero):
     return np.array([r[0] for r in rows]), np.array([r[1] for r in rows], np.float64)
 
 
-def test_nearest_vectors_recall(vectors):
+@pytest.fixture(params=[4096, 250])
+def shard_rows(monkeypatch, request):
+    monkeypatch.setattr(shards, "SHARD_ROWS", request.param)
+    monkeypatch.setattr(shards, "QUERY_ROWS", request.param // 10)
+
+
+def test_nearest_vectors_recall(vectors, shard_rows):
     rows = neighbours.nearest_neighbours(vectors, vectors.filter("vec_id % 20 = 0")).collect()
     ids, x = valid(vectors, zero=False)
     hits = total = 0
@@ -55,7 +62,7 @@ def test_narrow_beam_finds_the_nearest():
     assert [c.tolist() for c in rows] == [[9], [0], [0.0]]
 
 
-def test_largest_products_are_exact(vectors):
+def test_largest_products_are_exact(vectors, shard_rows):
     rows = inner_products.largest_products(vectors, vectors.filter("vec_id % 20 = 0")).collect()
     ids, x = valid(vectors, zero=True)
     whole = np.floor(256 * x).astype(np.int64)
@@ -66,6 +73,24 @@ def test_largest_products_are_exact(vectors):
         assert found == [(k + 1, ids[j], scores[j]) for k, j in enumerate(order)]
 
 
+def test_ties_go_to_the_smaller_id(spark):
+    """All other vectors are equally far from each of these."""
+    rows = [(i, [float(i == j) for j in range(20)]) for i in range(20)]
+    table = spark.createDataFrame(rows + rows[:5], "vec_id long, embedding array<float>")
+    found = neighbours.nearest_neighbours(table, table.filter("vec_id = 0")).orderBy("rank").collect()
+    assert [r["vec_id"] for r in found] == list(range(1, 11))
+    found = inner_products.largest_products(table, table.filter("vec_id = 3")).orderBy("rank").collect()
+    assert [r["vec_id"] for r in found] == [0, 1, 2, 4, 5]
+
+
+def test_large_products_are_exact(spark):
+    rows = [(i, [3e4 * i + 0.5, 2e5, -7.0 * i]) for i in range(40)] + [(40, [1e6, 1e6, 1e6]), (41, [1e6, 1e6, 1e6 + 1])]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    whole = {i: [int(np.floor(256 * c)) for c in v] for i, v in rows}
+    for r in inner_products.largest_products(table, table).collect():
+        assert r["score"] == sum(a * b for a, b in zip(whole[r["query_id"]], whole[r["vec_id"]]))
+
+
 def test_empty_vector_table(vectors):
     none = vectors.limit(0)
     assert neighbours.nearest_neighbours(none, none).count() == inner_products.largest_products(none, none).count() == 0
