@@ -147,9 +147,9 @@ def ingest_reasons(df: DataFrame) -> DataFrame:
     """Validation reasons per message version, in a fixed order; valid when none apply."""
     checks = [
         ("creation_time", ~valid_time_text("creation_time")),
-        ("participant", ~(F.coalesce(F.col("debtor_participant_code").rlike(r"^[0-9]{4}$"), F.lit(False))
-                          & F.coalesce(F.col("creditor_participant_code").rlike(r"^[0-9]{4}$"), F.lit(False)))),
-        ("creditor_cci", ~F.coalesce(F.col("creditor_cci").rlike(r"^[0-9]{20}$"), F.lit(False))),
+        ("participant", ~(F.coalesce(F.col("debtor_participant_code").rlike(r"\A[0-9]{4}\z"), F.lit(False))
+                          & F.coalesce(F.col("creditor_participant_code").rlike(r"\A[0-9]{4}\z"), F.lit(False)))),
+        ("creditor_cci", ~F.coalesce(F.col("creditor_cci").rlike(r"\A[0-9]{20}\z"), F.lit(False))),
         ("amount", F.col("transaction_amount").isNull() | (F.col("transaction_amount") < 0)),
         ("currency", ~F.coalesce(F.col("currency").isin(*VALID_CURRENCIES), F.lit(False))),
     ]

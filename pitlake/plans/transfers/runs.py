@@ -14,6 +14,7 @@ from pitlake.sources.tables import load
 
 HISTORY_DAYS = 90
 RANKING_SHARES = 32
+SAMPLE_DAYS = 7
 STATUS_PENDING = 0
 STATUS_STARTED = 1
 STATUS_DONE = 2
@@ -86,14 +87,17 @@ def first_pending_run(spark: SparkSession, runs: DataFrame):
 
 
 def near_run(transfers: DataFrame, run) -> DataFrame:
-    """Raw rows that a run or its history can use.
+    """Messages that a run or its history can use, in their latest version.
 
-    All versions of a message share date and run, so this filter may come before
-    the latest versions are picked, and it reaches the scan.
+    The filter reaches the scan.  A later version may have another date or run and lie
+    outside it, so each message's latest time of change is looked up among all
+    rows, of which only two columns are read.
     """
     first = run["run_date"] - datetime.timedelta(days=HISTORY_DAYS)
-    return transfers.where((F.col("creation_date") >= F.lit(first)) & (F.col("creation_date") <= F.lit(run["run_end_datetime"].date()))
+    near = transfers.where((F.col("creation_date") >= F.lit(first)) & (F.col("creation_date") <= F.lit(run["run_end_datetime"].date()))
                            | (F.col("run_id") == run["run_id"]))
+    newest = transfers.groupBy("pk").agg(F.max("last_modified").alias("last_modified"))
+    return latest_versions(near).join(newest, ["pk", "last_modified"], "left_semi").select(*transfers.columns)
 
 
 def run_history(events: DataFrame, run) -> DataFrame:
@@ -143,6 +147,7 @@ def sample_training_set(events: DataFrame, first_day=None, last_day=None, seed:
                         payers_per_day: int = 15000, history_days: int = HISTORY_DAYS) -> DataFrame:
     """Up to ``payers_per_day`` random payers per sample day, with their recent events.
 
+    Sample days are the given ones, or else the last 7 days that have transfers.
     Ordinary, not-own-account transfers.  Payers are ranked per day by a
     seeded hash, so the pick is reproducible and independent of partitioning.
     They are ranked within shares of each day first: the final ranking of a day
@@ -152,17 +157,13 @@ def sample_training_set(events: DataFrame, first_day=None, last_day=None, seed:
     from pitlake.plans.transfers.events import ORDINARY_TRANSFER, OWN_ACCOUNT
     ev = events.where((F.col("transaction_type") == ORDINARY_TRANSFER)
                       & ~F.coalesce(F.col("same_customer_flag") == OWN_ACCOUNT, F.lit(False)))
-    if last_day is None:
-        last_day = F.max("creation_date")
-        bounds = ev.agg(last_day.alias("_last"))
-        lo = F.date_sub(F.col("_last"), 6) if first_day is None else F.lit(first_day)
-        days = bounds.select(lo.alias("_lo"), F.col("_last").alias("_hi"))
+    active = ev.select(F.col("creation_date").alias("sample_day"), "debtor_id").distinct()
+    if first_day is None:
+        until = F.lit(True) if last_day is None else F.col("sample_day") <= F.lit(last_day)
+        days = [r[0] for r in active.where(until).select("sample_day").distinct().orderBy(F.desc("sample_day")).limit(SAMPLE_DAYS).collect()]
+        active = active.where(F.col("sample_day").isin(days))
     else:
-        days = ev.sparkSession.createDataFrame([(first_day or last_day - datetime.timedelta(days=6), last_day)],
-                                               "_lo date, _hi date")
-    active = (ev.select(F.col("creation_date").alias("sample_day"), "debtor_id").distinct()
-              .join(F.broadcast(days), (F.col("sample_day") >= F.col("_lo")) & (F.col("sample_day") <= F.col("_hi")))
-              .select("sample_day", "debtor_id"))
+        active = active.where(F.col("sample_day").between(F.lit(first_day), F.lit(last_day or datetime.date.max)))
     draw = [F.xxhash64(F.lit(seed), "sample_day", "debtor_id"), F.col("debtor_id")]
     share = F.pmod(F.xxhash64("debtor_id"), F.lit(RANKING_SHARES))
     picked = active
@@ -187,7 +188,7 @@ def build_run_history(spark: SparkSession, base_dir: str) -> DataFrame:
     transfers = load(spark, base_dir, "transfers")
     if run is None:
         return with_event_time(transfers).select("pk", "debtor_id", "creation_ts", F.lit(True).alias("in_run")).limit(0)
-    return run_history(with_event_time(latest_versions(near_run(transfers, run))), run)
+    return run_history(with_event_time(near_run(transfers, run)), run)
 
 
 def build_top_payees(spark: SparkSession, base_dir: str) -> DataFrame:

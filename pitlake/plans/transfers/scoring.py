@@ -17,10 +17,11 @@ from pitlake.operators.forest import (
 from pitlake.operators.trailing import DEFAULT_DAYS
 from pitlake.plans.transfers import behaviour as bh
 from pitlake.plans.transfers.events import (
-    INVALID, ORDINARY_TRANSFER, OWN_ACCOUNT, code_lookup, decode_codes, prepared_events, watchlist_flags,
+    INVALID, ORDINARY_TRANSFER, OWN_ACCOUNT, code_lookup, prepared_events, watchlist_flags,
 )
 from pitlake.plans.transfers.runs import score_runs
 from pitlake.session import scratch_path
+from pitlake.sources.commits import commit, read_commits
 from pitlake.sources.parquet_io import stored
 from pitlake.sources.tables import load
 
@@ -127,9 +128,9 @@ def transaction_features(events: DataFrame, code_list: DataFrame, watch_list: Da
       and legal-type ratios.
 
     With 24 listed participants these are 99, 136 and 169 inputs.  The table
-    also carries the watch-list flags, which are no inputs.
+    also carries the watch-list flags, the date and the own-account flag, which are
+    no inputs.  ``events`` are read several times, so pass a stored table.
     """
-    events = stored(events, "events")
     sets = bh.habit_attribute_sets(TRIAL_HABIT_ATTRIBUTES)
     ratios = (bh.habit_ratio_rows(
         events, TRIAL_HABIT_ATTRIBUTES, optional=set(TRIAL_HABIT_ATTRIBUTES) - set(BASE_HABIT_ATTRIBUTES)).groupBy("pk")
@@ -139,7 +140,7 @@ def transaction_features(events: DataFrame, code_list: DataFrame, watch_list: Da
     natural = [F.coalesce(F.col(c) == NATURAL_PERSON, F.lit(False)).cast("int").alias(f"{c}_natural")
                for c in ("personeria_debtor", "personeria_creditor")]
     wide = watchlist_flags(events.where(F.col("transaction_type") == ORDINARY_TRANSFER), watch_list).select(
-        "pk", "transaction_amount", "debtor_listed", "creditor_listed", *natural,
+        "pk", "creation_date", "same_customer_flag", "transaction_amount", "debtor_listed", "creditor_listed", *natural,
         *cyclic_columns("creation_ts", CYCLIC_PARTS), *one_hot_columns(vocabulary))
     for part in (ratios, bh.payer_profile(events), bh.pair_velocity(events), bh.payee_fan_in(events)):
         wide = wide.join(part, "pk", "left")
@@ -156,43 +157,24 @@ def transaction_features(events: DataFrame, code_list: DataFrame, watch_list: Da
     return wide, {"base": base, "current": current, "trial": trial}
 
 
-# --- scoring runs ----------------------------------------------------------------
+# --- predictions -------------------------------------------------------------------
 
 DESCRIPTIVE_COLUMNS = ["pk", "run_id", "creation_ts", "debtor_id", "creditor_id", "transaction_amount",
-                       "same_customer_flag", "personeria_debtor", "personeria_creditor"]
+                       "same_customer_flag", "debtor_type_person", "personeria_debtor", "personeria_creditor"]
+NO_PERSON_TYPE = "-"
 
 
-def score_with_model(spark: SparkSession, model: IsolationForestModel, rows: DataFrame, version: str) -> DataFrame:
-    scored = score_isolation_forest(spark, model, rows, ["pk"])
-    return scored.select("pk", F.lit(version).alias("model_version"), "decision",
-                         F.col("outlier").alias("prediction"),
-                         risk_score(F.col("decision"), model.score_min, model.score_max).alias("score"))
-
-
-def transaction_scoring(spark: SparkSession, events: DataFrame, code_list: DataFrame, watch_list: DataFrame,
-                        runs: DataFrame | None = None) -> DataFrame:
-    """Score the runs' ordinary transfers with two model versions side by side.
+def append_predictions(rows: DataFrame, path: str, batch: str, trial: bool = False) -> DataFrame:
+    """Append predictions to the main table below ``path``, or to the trial table; returns the whole table.
 
-    Version ``base`` uses the base input set, version ``current`` the
-    current set.  One row per (transfer, model version) with descriptive
-    columns, decoded codes, prediction and risk score after overrides.
+    A null person type becomes ``-``.  Appending a batch again replaces its rows
+    only, and a failed job leaves the table as it was.
     """
-    wide, sets = transaction_features(events, code_list, watch_list)
-    wide = stored(wide, "model-inputs")
-    train = wide.join(training_rows(events).select("pk"), "pk", "left_semi")
-    outputs = []
-    for version in ("base", "current"):
-        feats = sets[version]
-        model, _ = fit_isolation_forest(align_features(train, ["pk"], feats), feats)
-        outputs.append(score_with_model(spark, model, align_features(wide, ["pk"], feats), version))
-    preds = outputs[0].unionByName(outputs[1])
-    if runs is not None:
-        events = events.join(runs.select("run_id"), "run_id", "left_semi")
-    desc = events.select(*DESCRIPTIVE_COLUMNS)
-    decoded = decode_codes(events, code_list)
-    flags = wide.select("pk", "debtor_listed", "creditor_listed")
-    out = (preds.join(desc, "pk").join(decoded, "pk", "left").join(flags, "pk", "left"))
-    return apply_overrides(out).drop("debtor_listed", "creditor_listed")
+    if "debtor_type_person" in rows.columns:
+        rows = rows.withColumn("debtor_type_person", F.coalesce("debtor_type_person", F.lit(NO_PERSON_TYPE)))
+    table = f"{path.rstrip('/')}/{'trial' if trial else 'main'}"
+    commit(rows, table, batch, ["model_version"])
+    return read_commits(rows.sparkSession, table, rows.schema)
 
 
 # --- jobs over a lake folder -------------------------------------------------------
@@ -283,25 +265,18 @@ def correlation_table(data: DataFrame, names: list[str]) -> DataFrame:
 
 
 def build_transaction_features(spark: SparkSession, base_dir: str) -> DataFrame:
-    wide, sets = transaction_features(_events(spark, base_dir), load(spark, base_dir, "code_list"),
+    wide, sets = transaction_features(stored(_events(spark, base_dir), "events"), load(spark, base_dir, "code_list"),
                                       load(spark, base_dir, "watch_list"))
     return align_features(wide, ["pk"], sets["trial"])
 
 
 def build_align_features(spark: SparkSession, base_dir: str) -> DataFrame:
     """The current model's inputs, aligned and packed into one vector column."""
-    wide, sets = transaction_features(_events(spark, base_dir), load(spark, base_dir, "code_list"),
+    wide, sets = transaction_features(stored(_events(spark, base_dir), "events"), load(spark, base_dir, "code_list"),
                                       load(spark, base_dir, "watch_list"))
     return align_features(wide, ["pk"], sets["current"], fill=0.0, as_vector="features")
 
 
-def build_transaction_scoring(spark: SparkSession, base_dir: str, path: str | None = None) -> DataFrame:
-    """Write the runs' predictions of both model versions, one folder per version."""
-    scored = transaction_scoring(spark, _events(spark, base_dir), load(spark, base_dir, "code_list"),
-                                 load(spark, base_dir, "watch_list"), load(spark, base_dir, "fraud_runs"))
-    return stored(scored, "run-predictions", ["model_version"], path)
-
-
 def build_run_status(spark: SparkSession, base_dir: str, model_path: str | None = None) -> DataFrame:
     """Score the transfers of all runs with the compact forest; return each run's events and status."""
     events = _events(spark, base_dir)
@@ -334,17 +309,14 @@ FEATURE_CORRELATION_SQL = _feature_correlation_sql()
 
 
 def build_append_predictions(spark: SparkSession, base_dir: str, model_version: str = "compact-1",
-                             model_path: str | None = None) -> DataFrame:
-    """Append scored transfers (with overrides) to a prediction table partitioned by run and version."""
-    from pitlake.sources.jdbc import append_predictions_parquet
+                             model_path: str | None = None, path: str | None = None, trial: bool = False) -> DataFrame:
+    """Score all transfers with the compact forest and append them to the main or the trial table of predictions."""
     events = _events(spark, base_dir)
     model = compact_model(spark, events, model_path)
     scored = score_isolation_forest(spark, model, compact_features(events), ["pk"]).select(
         "pk", F.col("outlier").alias("prediction"),
         risk_score(F.col("decision"), model.score_min, model.score_max).alias("score"))
-    flags = watchlist_flags(events.select(*DESCRIPTIVE_COLUMNS, "debtor_type_person"),
-                            load(spark, base_dir, "watch_list"))
+    flags = watchlist_flags(events.select(*DESCRIPTIVE_COLUMNS), load(spark, base_dir, "watch_list"))
     rows = apply_overrides(scored.join(flags, "pk")).drop("debtor_listed", "creditor_listed")
-    path = scratch_path(spark, "predictions")
-    append_predictions_parquet(stored(rows, "scored-transfers"), model_version, path)
-    return spark.read.parquet(path)
+    return append_predictions(rows.withColumn("model_version", F.lit(model_version)), path or scratch_path(spark, "predictions"),
+                              model_version, trial)

@@ -36,26 +36,3 @@ def append_predictions(predictions: DataFrame, model_version: str, url: str, tab
     rows = prediction_rows(predictions, model_version)
     rows.write.jdbc(url, trial_table if trial and trial_table else table, mode="append",
                     properties=dict(properties or {}))
-
-
-def append_predictions_parquet(predictions: DataFrame, model_version: str, path: str) -> None:
-    """Append predictions to a Parquet table partitioned by model version and run date.
-
-    Runs are 30-minute slices, so partitions are days, not runs.  Appending
-    a run again replaces that run's rows and keeps the other runs of the
-    day: the touched day partitions are merged (checkpointed first, so the
-    table is never read and overwritten by one plan) and rewritten.
-    """
-    spark = predictions.sparkSession
-    rows = prediction_rows(predictions, model_version).withColumn(
-        "run_date", F.to_date(F.substring("run_id", 1, 8), "yyyyMMdd"))
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    if p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p):
-        days = [r[0] for r in rows.select("run_date").distinct().collect()]  # bounded by the batch's days
-        runs = rows.select("run_id").distinct()
-        kept = (spark.read.parquet(path).where((F.col("model_version") == model_version) & F.col("run_date").isin(*days))
-                .join(runs, "run_id", "left_anti"))
-        rows = kept.unionByName(rows, allowMissingColumns=True).checkpoint()
-    (rows.repartition("model_version", "run_date").write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("model_version", "run_date").parquet(path))

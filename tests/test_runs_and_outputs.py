@@ -103,7 +103,7 @@ def test_run_history_reads_only_the_days_it_needs(spark, sf001):
     transfers = load(spark, sf001, "transfers")
     busy = runs.run_event_counts(transfers).join(load(spark, sf001, "fraud_runs"), "run_id")
     run = busy.orderBy(F.desc("events"), "run_id").first()
-    near = ev.with_event_time(ev.latest_versions(runs.near_run(transfers, run)))
+    near = ev.with_event_time(runs.near_run(transfers, run))
     whole = ev.with_event_time(ev.latest_versions(transfers))
     assert isinstance(run["run_end_datetime"], datetime)
     got = {tuple(r) for r in runs.run_history(near, run).collect()}
