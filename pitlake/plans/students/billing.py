@@ -49,6 +49,11 @@ SNAPSHOT_KEYS = ["periodo", "cod_alumno", "cutoff"]
 
 # --- documents ----------------------------------------------------------------
 
+def _first_type() -> Column:
+    """Type of a document whose lines have several: invoice before bill before receipt."""
+    return F.min_by("tipo_documento", F.array_position(F.lit(["FC", "LC", "BV"]), F.col("tipo_documento")))
+
+
 def document_snapshots(lines: DataFrame, cutoffs: DataFrame) -> DataFrame:
     """Documents due by each cut-off of their period, payments masked after it.
 
@@ -67,6 +72,7 @@ def document_snapshots(lines: DataFrame, cutoffs: DataFrame) -> DataFrame:
         F.max(F.when(visible & F.col("cod_cobranza").isNotNull(), 1).otherwise(0)).alias("has_collection"),
         F.count(F.lit(1)).alias("lines"),
         F.max("tipo_documento").alias("tipo_documento"),
+        _first_type().alias("first_type"),
         F.count_distinct("tipo_documento").alias("document_types"),
         F.max("matricula").alias("matricula"),
         F.max("tuition").alias("tuition"),

@@ -266,9 +266,9 @@ def clean_absences(raw: DataFrame) -> DataFrame:
 
 # --- withdrawals --------------------------------------------------------------
 
-def clean_term_withdrawals(raw: DataFrame) -> DataFrame:
-    """Term withdrawals, the latest request per student and period."""
-    df = _with_period(raw).select(
+def typed_term_withdrawals(raw: DataFrame) -> DataFrame:
+    """Every term withdrawal with codes cleaned and dates parsed."""
+    return _with_period(raw).select(
         "periodo",
         clean_text("cod_alumno").alias("cod_alumno"),
         clean_text("cod_tipo_retciclo").alias("cod_tipo_retciclo"),
@@ -276,27 +276,33 @@ def clean_term_withdrawals(raw: DataFrame) -> DataFrame:
         clean_date("fec_retciclo").alias("fec_retciclo"),
         clean_int("cod_motivo_retciclo").alias("cod_motivo_retciclo"),
     ).where("cod_alumno IS NOT NULL")
-    return keep_first(df, ["periodo", "cod_alumno"],
+
+
+def clean_term_withdrawals(raw: DataFrame) -> DataFrame:
+    """Term withdrawals, the latest request per student and period."""
+    return keep_first(typed_term_withdrawals(raw), ["periodo", "cod_alumno"],
                       [By("fec_retciclo", descending=True), By("fec_sol_retciclo", descending=True),
                        By("cod_tipo_retciclo")])
 
 
-def clean_course_withdrawals_full(raw: DataFrame) -> DataFrame:
-    """Course withdrawals, the earliest request per student, period and course.
-
-    Text columns are only trimmed.
-    """
+def typed_course_withdrawals(raw: DataFrame) -> DataFrame:
+    """Every course withdrawal with dates parsed; text columns are only trimmed."""
     dates = ("fec_solicitud", "fec_retiro", "fec_creacion", "fec_modificacion")
     df = _with_period(raw)
     df = df.select(*[clean_date(c).alias(c) if c in dates else
                      (F.col(c) if c == "periodo" else trim_text(F.col(c)).alias(c)) for c in df.columns])
-    df = df.where("cod_alumno IS NOT NULL AND cod_alumno != ''")
-    return keep_first(df, ["periodo", "cod_alumno", "cod_curso"],
+    return df.where("cod_alumno IS NOT NULL AND cod_alumno != ''")
+
+
+def earliest_requests(withdrawals: DataFrame) -> DataFrame:
+    """The earliest request per student, period and course."""
+    return keep_first(withdrawals, ["periodo", "cod_alumno", "cod_curso"],
                       [By("fec_solicitud"), By("cod_retiro_curso")])
 
 
 def clean_course_withdrawals(raw: DataFrame) -> DataFrame:
-    return clean_course_withdrawals_full(raw).select(
+    """Course withdrawals, one per student, period and course."""
+    return earliest_requests(typed_course_withdrawals(raw)).select(
         "periodo", "cod_alumno", "cod_curso", "cod_retiro_curso", "cod_estado_retiro",
         "fec_solicitud", "fec_retiro")
 
