@@ -5,7 +5,8 @@ Billing lines are rolled up to documents as they were visible at a cut-off
 masked.  Document states, arrears and totals are derived per student and
 snapshot; delinquency profiles look back over previous regular periods.
 
-Scale notes: cut-off calendars are bounded (at most 38 per period) and are
+Scale notes: a document is reduced to the few dates on which it changes before
+cut-offs are joined; cut-off calendars are bounded (at most 38 per period) and are
 broadcast; every per-student aggregate is a ``groupBy`` with map-side
 combine; windows run over per-student period rows (a few per year), never
 over raw lines.
@@ -14,6 +15,7 @@ over raw lines.
 from __future__ import annotations
 
 from decimal import Decimal
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -24,6 +26,7 @@ from pitlake.operators.lookup import bounded_broadcast
 from pitlake.operators.windows import prior_rows_aggregates
 from pitlake.plans.calendars import enrollment_periods, period_end_calendar, periods_of, weekly_calendar
 from pitlake.plans.students.cleaning import clean_billing
+from pitlake.sources.parquet_io import stored
 from pitlake.sources.tables import load
 
 # Receipt, invoice and bill of exchange: the documents that carry installments.
@@ -45,38 +48,53 @@ INVALID_STATES = (STATE_CANCELLED, STATE_UNDETERMINED)
 PAID_STATES = (STATE_PAID, STATE_PAID_WITH_NOTE)
 
 SNAPSHOT_KEYS = ["periodo", "cod_alumno", "cutoff"]
+DOCUMENT = ["periodo", "cod_alumno", "cod_documento"]
 
 
 # --- documents ----------------------------------------------------------------
 
-def _first_type() -> Column:
-    """Type of a document whose lines have several: invoice before bill before receipt."""
-    return F.min_by("tipo_documento", F.array_position(F.lit(["FC", "LC", "BV"]), F.col("tipo_documento")))
+# Type of a document whose lines have several: invoice before bill before receipt.
+TYPE_ORDER = ("FC", "LC", "BV")
 
 
-def document_snapshots(lines: DataFrame, cutoffs: DataFrame) -> DataFrame:
-    """Documents due by each cut-off of their period, payments masked after it.
+def document_changes(lines: DataFrame) -> DataFrame:
+    """Every document as it stood from one date (``since``) until the next change (``until``, null for the last).
 
-    ``cutoffs`` has (periodo, cutoff); one output row per document and cut-off.
+    A line counts from its due date on, its payment from the payment date on if that
+    is later.  So a document changes on a few dates only, and a cut-off sees the
+    state that holds on it, whatever the number of cut-offs.
     """
+    due, paid = F.col("fecha_vencimiento"), F.col("fecha_pago")
+    collected = F.col("cod_cobranza").isNotNull().cast("int")
+    zero = F.lit(0).cast("decimal(18,2)")
+    entered = {"amount": F.col("monto"), "due": due, "installment": F.col("nro_cuota"), "matricula": F.col("matricula"),
+               "tuition": F.col("tuition"), "tipo_documento": F.col("tipo_documento"),
+               "type_place": F.array_position(F.lit(list(TYPE_ORDER)), F.col("tipo_documento"))}
+    kinds = dict(lines.select(*[c.alias(k) for k, c in entered.items()]).dtypes)
+    line = F.struct(due.alias("since"), *[c.alias(k) for k, c in entered.items()], F.lit(1).alias("lines"),
+                    F.when(paid.isNull(), F.col("monto_pagado")).otherwise(zero).alias("paid"), F.lit(None).cast("date").alias("paid_date"),
+                    F.when(paid.isNull(), collected).otherwise(0).alias("has_collection"))
+    payment = F.struct(F.greatest(due, paid).alias("since"), *[F.lit(None).cast(kinds[k]).alias(k) for k in entered], F.lit(0).alias("lines"),
+                       F.col("monto_pagado").alias("paid"), paid.alias("paid_date"), collected.alias("has_collection"))
+    dated = lines.where(F.col("tipo_documento").isin(*DOCUMENT_TYPES) & due.isNotNull())
+    events = dated.select(*DOCUMENT, F.explode(F.when(paid.isNull(), F.array(line)).otherwise(F.array(line, payment))).alias("e")).select(
+        *DOCUMENT, "e.*")
+    folds = {k: F.max for k in entered} | {"type_place": F.min, "lines": F.sum, "paid": F.sum, "paid_date": F.max, "has_collection": F.max}
+    by_date = events.groupBy(*DOCUMENT, "since").agg(*[fold(k).alias(k) for k, fold in folds.items()])
+    order = Window.partitionBy(*DOCUMENT).orderBy("since")
+    so_far = order.rowsBetween(Window.unboundedPreceding, 0)
+    state = [fold(k).over(so_far).alias(k) for k, fold in folds.items()]
+    return by_date.select(*DOCUMENT, "since", F.lead("since").over(order).alias("until"), *state).select(
+        *DOCUMENT, "since", "until", "amount", F.col("paid").cast("decimal(18,2)").alias("paid"), "due", "paid_date", "installment",
+        "has_collection", "lines", "tipo_documento", F.element_at(F.lit(list(TYPE_ORDER)), F.col("type_place").cast("int")).alias("first_type"),
+        "matricula", "tuition")
+
+
+def at_cutoffs(changes: DataFrame, cutoffs: DataFrame) -> DataFrame:
+    """One row per document and cut-off of its period by which a line was due: its state on that date."""
     cal = bounded_broadcast(cutoffs.select("periodo", "cutoff"))
-    l = (lines.where(F.col("tipo_documento").isin(*DOCUMENT_TYPES))
-         .join(cal, "periodo").where(F.col("fecha_vencimiento") <= F.col("cutoff")))
-    visible = F.col("fecha_pago").isNull() | (F.col("fecha_pago") <= F.col("cutoff"))
-    return l.groupBy("periodo", "cod_alumno", "cod_documento", "cutoff").agg(
-        F.max("monto").alias("amount"),
-        F.sum(F.when(visible, F.col("monto_pagado")).otherwise(F.lit(0).cast("decimal(18,2)"))).cast("decimal(18,2)").alias("paid"),
-        F.max("fecha_vencimiento").alias("due"),
-        F.max(F.when(visible, F.col("fecha_pago"))).alias("paid_date"),
-        F.max("nro_cuota").alias("installment"),
-        F.max(F.when(visible & F.col("cod_cobranza").isNotNull(), 1).otherwise(0)).alias("has_collection"),
-        F.count(F.lit(1)).alias("lines"),
-        F.max("tipo_documento").alias("tipo_documento"),
-        _first_type().alias("first_type"),
-        F.count_distinct("tipo_documento").alias("document_types"),
-        F.max("matricula").alias("matricula"),
-        F.max("tuition").alias("tuition"),
-    )
+    holds = (F.col("since") <= F.col("cutoff")) & (F.col("until").isNull() | (F.col("cutoff") < F.col("until")))
+    return changes.join(cal, "periodo").where(holds).drop("since", "until")
 
 
 def credit_note_totals(lines: DataFrame) -> DataFrame:
@@ -117,18 +135,21 @@ def _state_conditions() -> list[tuple[str, Column]]:
     ]
 
 
-def with_state(docs: DataFrame, lines: DataFrame) -> DataFrame:
-    """Attach the credit-note total and the payment state (first matching rule wins)."""
-    nc = credit_note_totals(lines)
-    d = docs.join(nc, ["periodo", "cod_documento"], "left").withColumn(
+def with_credit_notes(documents: DataFrame, lines: DataFrame) -> DataFrame:
+    """Add ``nc``, the document's credit-note total; missing is 0."""
+    return documents.join(credit_note_totals(lines), ["periodo", "cod_documento"], "left").withColumn(
         "nc", F.coalesce("nc", F.lit(0).cast("decimal(18,2)")))
+
+
+def with_state(docs: DataFrame) -> DataFrame:
+    """Attach the payment state at the cut-off (first matching rule wins)."""
     conds = _state_conditions()
     state = None
     for name, cond in conds:
         state = F.when(cond, name) if state is None else state.when(cond, name)
     state = state.otherwise(STATE_UNDETERMINED)
     matched = sum(F.coalesce(c, F.lit(False)).cast("int") for _, c in conds)
-    return d.withColumn("state", state).withColumn("rules_matched", matched.cast("int"))
+    return docs.withColumn("state", state).withColumn("rules_matched", matched.cast("int"))
 
 
 def arrears(due: Column, paid_date: Column, cutoff: Column) -> Column:
@@ -136,16 +157,19 @@ def arrears(due: Column, paid_date: Column, cutoff: Column) -> Column:
     return F.greatest(F.lit(0), F.datediff(F.coalesce(paid_date, cutoff), due) - GRACE_DAYS)
 
 
+def _arrears_columns() -> list[Column]:
+    valid = ~F.col("state").isin(*INVALID_STATES)
+    days = arrears(F.col("due"), F.col("paid_date"), F.col("cutoff"))
+    tuition_sum = F.coalesce(F.sum(F.when(valid & (F.col("tuition") == 1), days)), F.lit(0)).cast("bigint")
+    known = F.count_if(valid) > 0
+    return [F.when(known, tuition_sum).alias("tuition_arrears_sum"),
+            F.when(known, tuition_sum / F.count_if(valid)).cast("double").alias("tuition_arrears_mean"),
+            F.avg(F.when(valid & (F.col("matricula") == 1), days)).cast("double").alias("fee_delay_mean")]
+
+
 def arrears_per_student(docs: DataFrame) -> DataFrame:
-    """Tuition arrears sum and mean, and mean fee delay, over valid documents."""
-    d = docs.where(~F.col("state").isin(*INVALID_STATES)).withColumn(
-        "arrears", arrears(F.col("due"), F.col("paid_date"), F.col("cutoff")))
-    tuition_sum = F.coalesce(F.sum(F.when(F.col("tuition") == 1, F.col("arrears"))), F.lit(0)).cast("bigint")
-    return d.groupBy(*SNAPSHOT_KEYS).agg(
-        tuition_sum.alias("tuition_arrears_sum"),
-        (tuition_sum / F.count(F.lit(1))).cast("double").alias("tuition_arrears_mean"),
-        F.avg(F.when(F.col("matricula") == 1, F.col("arrears"))).cast("double").alias("fee_delay_mean"),
-    )
+    """Tuition arrears sum and mean, and mean fee delay, over valid documents; students without any have no row."""
+    return docs.groupBy(*SNAPSHOT_KEYS).agg(*_arrears_columns()).where("tuition_arrears_sum IS NOT NULL")
 
 
 # --- label: next installment ------------------------------------------------------
@@ -205,14 +229,7 @@ def _amt(cond: Column, col: str) -> Column:
     return F.coalesce(F.sum(F.when(cond, F.col(col))), F.lit(0).cast("decimal(28,2)")).cast("double")
 
 
-def billing_totals(docs: DataFrame) -> DataFrame:
-    """Counts and amounts issued, paid and paid on time per student and snapshot.
-
-    Overall, by concept (fee, tuition) and by document type; cancelled
-    documents; documents with a credit note and the credit-note amount.
-    Issued amounts cover valid documents; document counts cover all.
-    """
-    d = _doc_flags(docs)
+def _total_columns() -> list[Column]:
     v, p, t = F.col("_valid"), F.col("_paid"), F.col("_on_time")
     scopes = {"": F.lit(True), "fee_": F.col("matricula") == 1, "tuition_": F.col("tuition") == 1}
     for ty in DOCUMENT_TYPES:
@@ -234,14 +251,23 @@ def billing_totals(docs: DataFrame) -> DataFrame:
         _cnt(F.col("nc") != 0).alias("docs_with_credit_note"),
         F.coalesce(F.sum("nc"), F.lit(0)).cast("double").alias("credit_note_amount"),
     ]
-    return d.groupBy(*SNAPSHOT_KEYS).agg(*aggs)
+    return aggs
+
+
+def billing_totals(docs: DataFrame) -> DataFrame:
+    """Counts and amounts issued, paid and paid on time per student and snapshot.
+
+    Overall, by concept (fee, tuition) and by document type; cancelled
+    documents; documents with a credit note and the credit-note amount.
+    Issued amounts cover valid documents; document counts cover all.
+    """
+    return _doc_flags(docs).groupBy(*SNAPSHOT_KEYS).agg(*_total_columns())
 
 
 INSTALLMENTS = (1, 2, 3, 4, 5, 6)
 
 
-def installment_pivot(docs: DataFrame, installments=INSTALLMENTS) -> DataFrame:
-    """Per installment k: present flag, max payment delay in days, max paid date."""
+def _installment_columns(installments=INSTALLMENTS) -> list[Column]:
     n = F.col("installment")
     delay = F.datediff("paid_date", "due")
     aggs = []
@@ -249,7 +275,12 @@ def installment_pivot(docs: DataFrame, installments=INSTALLMENTS) -> DataFrame:
         aggs += [F.max(F.when(n == k, 1).otherwise(0)).alias(f"installment_{k}_present"),
                  F.max(F.when(n == k, delay)).alias(f"installment_{k}_max_delay"),
                  F.max(F.when(n == k, F.col("paid_date"))).alias(f"installment_{k}_paid_date")]
-    return docs.groupBy(*SNAPSHOT_KEYS).agg(*aggs)
+    return aggs
+
+
+def installment_pivot(docs: DataFrame, installments=INSTALLMENTS) -> DataFrame:
+    """Per installment k: present flag, max payment delay in days, max paid date."""
+    return docs.groupBy(*SNAPSHOT_KEYS).agg(*_installment_columns(installments))
 
 
 def _ratio(a: str, b: str) -> Column:
@@ -257,12 +288,7 @@ def _ratio(a: str, b: str) -> Column:
     return F.coalesce(F.when(~F.isnan(r), r), F.lit(0.0))
 
 
-def billing_ratios(totals: DataFrame) -> DataFrame:
-    """Eighteen ratios from :func:`billing_totals`; an undefined ratio is 0.
-
-    Shares of the document types; documents paid, and paid within the days of
-    grace, by concept and type; and the same by amount.
-    """
+def _ratio_columns() -> list[Column]:
     cols = [_ratio(f"{ty.lower()}_docs", "docs").alias(f"{ty.lower()}_share") for ty in DOCUMENT_TYPES]
     cols += [_ratio(f"{pre}docs_paid", f"{pre}docs").alias(f"{pre}paid_count_ratio")
              for pre in ("", "fee_", "tuition_", "bv_", "fc_")]
@@ -271,7 +297,16 @@ def billing_ratios(totals: DataFrame) -> DataFrame:
     for pre in ("", "fee_", "tuition_"):
         cols += [_ratio(f"{pre}amount_paid", f"{pre}amount_issued").alias(f"{pre}paid_amount_ratio"),
                  _ratio(f"{pre}amount_paid_7d", f"{pre}amount_issued").alias(f"{pre}paid_7d_amount_ratio")]
-    return totals.select(*SNAPSHOT_KEYS, *cols)
+    return cols
+
+
+def billing_ratios(totals: DataFrame) -> DataFrame:
+    """Eighteen ratios from :func:`billing_totals`; an undefined ratio is 0.
+
+    Shares of the document types; documents paid, and paid within the days of
+    grace, by concept and type; and the same by amount.
+    """
+    return totals.select(*SNAPSHOT_KEYS, *_ratio_columns())
 
 
 # --- delinquency profiles ---------------------------------------------------------
@@ -483,26 +518,30 @@ class BillingSnapshots:
         self.eop_cal = period_end_calendar(periods_of(self.raw))
         self.weekly_cal = weekly_calendar(enrollment_periods(spark, base_dir))
 
+    @cached_property
+    def changes(self) -> DataFrame:
+        """States of all documents with their credit notes, stored for every kind of snapshot."""
+        return stored(with_credit_notes(document_changes(self.lines), self.lines), "document-changes")
+
     def documents(self, weekly: bool = False) -> DataFrame:
-        cal = self.weekly_cal if weekly else self.eop_cal
-        return with_state(document_snapshots(self.lines, cal), self.lines)
+        """Documents with their payment state at each period-end or weekly cut-off."""
+        return with_state(at_cutoffs(self.changes, self.weekly_cal if weekly else self.eop_cal))
 
     def features(self, weekly: bool = False) -> DataFrame:
+        """All features of a kind of snapshot, stored: one pass for sums and installments, one for delinquency."""
         docs = self.documents(weekly)
-        totals = billing_totals(docs)
-        out = (totals.join(billing_ratios(totals), SNAPSHOT_KEYS)
-               .join(installment_pivot(docs), SNAPSHOT_KEYS)
-               .join(arrears_per_student(docs), SNAPSHOT_KEYS, "left"))
-        measures = delinquency_measures(docs)
+        sums = _doc_flags(docs).groupBy(*SNAPSHOT_KEYS).agg(*_total_columns(), *_installment_columns(), *_arrears_columns())
+        totals = [c for c in sums.columns if not c.startswith("installment_") and "arrears" not in c and c != "fee_delay_mean"]
+        rest = [c for c in sums.columns if c not in totals]
+        out = sums.select(*totals, *_ratio_columns(), *rest)
+        measures = stored(delinquency_measures(docs), "delinquency-measures")
         if weekly:
-            prof = delinquency_weekly(measures, self.eop_cal.select("periodo"))
-            label = next_installment_label(self.lines, self.weekly_cal)
-            out = out.join(prof, SNAPSHOT_KEYS, "left").join(label, SNAPSHOT_KEYS, "left")
+            parts = [delinquency_weekly(measures, self.eop_cal.select("periodo")), next_installment_label(self.lines, self.weekly_cal)]
         else:
-            prof = delinquency_profile(measures).drop("late_docs", "all_paid_after_last_due")
-            cls = delinquency_class(measures)
-            out = out.join(prof, SNAPSHOT_KEYS, "left").join(cls, SNAPSHOT_KEYS, "left")
-        return out
+            parts = [delinquency_profile(measures).drop("late_docs", "all_paid_after_last_due"), delinquency_class(measures)]
+        for part in parts:
+            out = out.join(part, SNAPSHOT_KEYS, "left")
+        return stored(out, "billing-snapshots")
 
 
 def _eop(docs_fn, spark, base_dir, cols):
@@ -511,7 +550,7 @@ def _eop(docs_fn, spark, base_dir, cols):
 
 def build_document_rollup(spark: SparkSession, base_dir: str) -> DataFrame:
     b = BillingSnapshots(spark, base_dir)
-    return document_snapshots(b.lines, b.eop_cal).select(
+    return at_cutoffs(document_changes(b.lines), b.eop_cal).select(
         "periodo", "cod_alumno", "cod_documento", "amount", "paid", "due", "paid_date",
         "installment", "has_collection", "lines")
 

@@ -76,9 +76,20 @@ def test_payment_measures(spark):
     assert out == {"a": (4, 2 / 3, 1 / 3, 0.0, 0.0, 8.0), "b": (None, 0.0, 0.0, 0.0, 0.0, None)}
 
 
-def test_a_document_with_lines_of_several_types_is_an_invoice_first(spark):
-    lines = spark.createDataFrame([(1, t) for t in ("BV", "LC")] + [(2, t) for t in ("LC", "FC", "BV")] + [(3, "BV")], "doc int, tipo_documento string")
-    assert dict(lines.groupBy("doc").agg(billing._first_type()).collect()) == {1: "LC", 2: "FC", 3: "BV"}
+def test_documents_change_on_due_and_payment_dates(spark):
+    """Two lines due on different days, one paid before it was due and one late; a third has no payment date."""
+    d = lambda m, n: date(2023, m, n)
+    lines = [("BV", 100, 60, 1, d(4, 10), d(4, 20), "k"), ("LC", 80, 40, 2, d(5, 1), d(3, 1), None), ("FC", 90, 5, 3, d(6, 1), None, "k"),
+             ("BV", 1, 1, 1, None, None, None), ("NC", -5, 0, 0, d(4, 1), None, None)]
+    df = spark.createDataFrame([(202301, "a", "doc", *r, 0, 1) for r in lines],
+                               "periodo int, cod_alumno string, cod_documento string, tipo_documento string, monto int, monto_pagado int, nro_cuota int, "
+                               "fecha_vencimiento date, fecha_pago date, cod_cobranza string, matricula int, tuition int")
+    df = df.withColumns({c: F.col(c).cast("decimal(18,2)") for c in ("monto", "monto_pagado")})
+    cuts = spark.createDataFrame([(202301, d(*c)) for c in ((4, 9), (4, 10), (4, 20), (5, 1), (7, 1))], "periodo int, cutoff date")
+    out = billing.at_cutoffs(billing.document_changes(df), cuts).orderBy("cutoff").collect()
+    assert [(r["cutoff"], int(r["amount"]), int(r["paid"]), r["paid_date"], r["installment"], r["has_collection"], r["lines"], r["first_type"])
+            for r in out] == [(d(4, 10), 100, 0, None, 1, 0, 1, "BV"), (d(4, 20), 100, 60, d(4, 20), 1, 1, 1, "BV"),
+                              (d(5, 1), 100, 100, d(4, 20), 2, 1, 2, "LC"), (d(7, 1), 100, 105, d(4, 20), 3, 1, 3, "FC")]
 
 
 def test_feature_table_has_every_enrolled_student_and_replaces_one_period(spark, odd, tmp_path):
