@@ -88,26 +88,32 @@ def word_ids(path: str) -> WordIds:
     return WordIds(path)
 
 
-def token_pieces(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY, end_id: int = END_ID) -> DataFrame:
-    """doc_id, piece, start, length and ids_crc32 of every piece of every document.
+def token_pieces(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY, end_id: int = END_ID, keep_ids: bool = False) -> DataFrame:
+    """doc_id, copy, piece, start, length and ids_crc32 of every piece of every document, with ``keep_ids`` the ids too.
 
     A document is its ids and an end mark; null and empty texts are the mark
-    alone.  Only documents above the capacity are cut.
+    alone.  Only documents above the capacity are cut.  ``copy`` is the same for all
+    pieces of a row and tells rows with one doc_id apart.  Write the result before
+    reading it twice: copies are numbered anew each time.
     """
     ship_library(docs.sparkSession)
-    kind = pa.list_(pa.struct([("piece", pa.int32()), ("start", pa.int64()), ("length", pa.int64()), ("ids_crc32", pa.int64())]))
+    fields = [("piece", pa.int32()), ("start", pa.int64()), ("length", pa.int64()), ("ids_crc32", pa.int64())]
+    kind = pa.list_(pa.struct(fields + [("ids", pa.list_(pa.int32()))] * keep_ids))
+    names = "piece:int,start:long,length:long,ids_crc32:long" + ",ids:array<int>" * keep_ids
 
-    @F.arrow_udf("array<struct<piece:int,start:long,length:long,ids_crc32:long>>")
+    @F.arrow_udf(f"array<struct<{names}>>")
     def pieces(texts: pa.Array) -> pa.Array:
         out, ids_of, end = [], word_ids(tokenizer), np.array([end_id], "<u4").tobytes()
         for text in texts.cast(pa.binary()).to_pylist():
             ids = ids_of.encode(text or b"") + end
             out.append([{"piece": i, "start": at // 4, "length": (min(at + 4 * capacity, len(ids)) - at) // 4,
-                         "ids_crc32": zlib.crc32(ids[at : at + 4 * capacity])}
+                         "ids_crc32": zlib.crc32(ids[at : at + 4 * capacity]),
+                         **({"ids": np.frombuffer(ids[at : at + 4 * capacity], "<i4")} if keep_ids else {})}
                         for i, at in enumerate(range(0, len(ids), 4 * capacity))])
         return pa.array(out, kind)
 
-    return docs.select("doc_id", F.explode(pieces("text")).alias("p")).select("doc_id", "p.*")
+    rows = docs.select("doc_id", F.monotonically_increasing_id().alias("copy"), pieces("text").alias("pieces"))
+    return rows.select("doc_id", "copy", F.explode("pieces").alias("p")).select("doc_id", "copy", "p.*")
 
 
 class Plan:
@@ -230,7 +236,7 @@ def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     starts = np.searchsorted(places[:, 0], np.arange(capacity + 2))
     order = F.xxhash64("doc_id", "piece")
     ranked = with_prefix_sums(pieces.withColumn("draw", order), ["length"], hash_bucket(F.col("draw")),
-                              ["draw", "doc_id", "piece", "ids_crc32"], rank=F.lit(1))
+                              ["draw", "doc_id", "piece", "ids_crc32", "copy"], rank=F.lit(1))
 
     @F.arrow_udf("struct<sequence_id:long,offset:long>")
     def place(length: pa.Array, rank: pa.Array) -> pa.Array:
@@ -245,9 +251,9 @@ def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     return ranked.withColumn("at", place("length", F.col("rank").cast("long"))).select(*pieces.columns, "at.*")
 
 
-def pack_documents(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY) -> DataFrame:
-    """Tokenize documents and place every piece: the sequences a trainer reads."""
-    return pack_pieces(written(token_pieces(docs, tokenizer, capacity), "token-pieces"), capacity)
+def pack_documents(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY, keep_ids: bool = False) -> DataFrame:
+    """Tokenize documents and place every piece; with ``keep_ids`` the result holds the sequences that a trainer reads."""
+    return pack_pieces(written(token_pieces(docs, tokenizer, capacity, keep_ids=keep_ids), "token-pieces"), capacity)
 
 
 def default_tokenizer() -> str:
@@ -257,4 +263,4 @@ def default_tokenizer() -> str:
 
 def build_packed_sequences(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every piece of every document with its sequence of at most 4096 tokens."""
-    return pack_documents(load(spark, base_dir, "documents"), default_tokenizer())
+    return pack_documents(load(spark, base_dir, "documents"), default_tokenizer()).drop("copy")

@@ -242,6 +242,20 @@ def test_packing_keeps_every_token_once(spark, lake):
         assert [a for a, _ in sorted(places)] == [0, *ends[:-1]] and ends[-1] <= 4096
 
 
+def test_sequences_can_be_read_back(spark):
+    """Repeated rows under one id, cut documents and missing texts."""
+    rows = [(1, "one two"), (1, "one two"), (2, "long " * 300), (None, None), (3, "long " * 300)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(2)
+    out = packing.pack_documents(docs, packing.default_tokenizer(), capacity=64, keep_ids=True).collect()
+    encode = packing.word_ids(packing.default_tokenizer()).encode
+    found = {}
+    for r in sorted(out, key=lambda r: r["piece"]):
+        found.setdefault((r["doc_id"], r["copy"]), []).extend(r["ids"])
+        assert len(r["ids"]) == r["length"] and r["offset"] + r["length"] <= 64
+    want = [(i, [*np.frombuffer(encode((t or "").encode()), "<u4").tolist(), 1]) for i, t in rows]
+    assert sorted(((i, ids) for (i, _), ids in found.items()), key=str) == sorted(want, key=str)
+
+
 def test_packing_plan_is_near_the_lower_bound():
     rng = np.random.default_rng(3)
     lengths, n = np.unique(np.minimum(4096, rng.lognormal(6.5, 1.1, 20_000).astype(int) + 1), return_counts=True)
