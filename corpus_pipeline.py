@@ -39,8 +39,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Pieces of documents with their sequence and place in it."""
-    return pack_documents(docs, default_tokenizer())
+    """Pieces of documents with their token ids, their sequence and place in it."""
+    return pack_documents(docs, default_tokenizer(), keep_ids=True)
 
 
 STAGES = [
