@@ -22,6 +22,7 @@ HIGHEST = 5
 QUERY_EVERY = 50
 SCALE = 256
 LEAF = 32
+SHARD_ROWS = 4096
 NONE = -(2**63 - 1)  # below every score
 
 
@@ -115,7 +116,8 @@ def largest_products(vectors: DataFrame, queries: DataFrame, k: int = HIGHEST) -
     """
     whole = [t.filter(finite("embedding")).select("vec_id", whole_components("embedding").alias("embedding"))
              for t in (vectors, queries)]
-    return search_shards(*whole, k, "long", lambda s: s.desc(), lambda ids, x, query_ids, q: search_trees(ids, x, query_ids, q, k))
+    return search_shards(*whole, k, "long", lambda s: s.desc(), lambda ids, x, query_ids, q: search_trees(ids, x, query_ids, q, k),
+                         SHARD_ROWS)
 
 
 def build_largest_products(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -1,6 +1,6 @@
 """Approximate nearest neighbours by a robust-pruned directed graph.
 
-In each shard, greedy searches from a central vector propose neighbours for
+In each shard, greedy searches from a central vector and a few others propose neighbours for
 every vector.  Pruning keeps the closest one and drops those that it is much
 closer to, so the edges left point in different directions.  Queries follow
 the edges with a beam of the closest vectors seen.
@@ -19,7 +19,8 @@ NEAREST = 10
 QUERY_EVERY = 100
 DEGREE = 32
 BUILD_BEAM = 64
-SEARCH_BEAM = 224
+SEARCH_BEAM = 96
+SHARD_ROWS = 16_384
 RELAX = (1.0, 1.2)
 STEP = 1024
 EXPAND = 4
@@ -30,10 +31,18 @@ def _gaps(x: np.ndarray, norms: np.ndarray, q: np.ndarray, ids: np.ndarray) -> n
     return norms[ids] - 2 * np.matmul(x[ids], q[:, :, None])[:, :, 0]
 
 
-def beam_search(x: np.ndarray, edges: np.ndarray, start: int, q: np.ndarray, beam: int) -> np.ndarray:
+def entries(x: np.ndarray, beam: int) -> np.ndarray:
+    """Where searches begin: at the most central row and at others spread over the shard, as many as the beam holds."""
+    centre = int(((x - x.mean(axis=0)) ** 2).sum(axis=1).argmin())
+    spread = np.linspace(0, len(x) - 1, min(beam, len(x))).astype(np.int64)
+    return np.append(centre, spread[spread != centre])[: min(beam, len(x))]
+
+
+def beam_search(x: np.ndarray, edges: np.ndarray, q: np.ndarray, beam: int) -> np.ndarray:
     """Rows in the final beam of each query, -1 for none; all queries advance together."""
     n, norms = len(x), np.einsum("ij,ij->i", x, x)
-    expand = min(EXPAND, beam)
+    beam = min(beam, n)
+    expand, start = min(EXPAND, beam), entries(x, beam)
     out = np.empty((len(q), beam), np.int64)
     for at in range(0, len(q), STEP):
         some = q[at : at + STEP]
@@ -42,8 +51,9 @@ def beam_search(x: np.ndarray, edges: np.ndarray, start: int, q: np.ndarray, bea
         slot = np.zeros((len(some), n), np.int16)
         ids, gap = np.full((len(some), beam), -1), np.full((len(some), beam), np.inf, x.dtype)
         todo = np.zeros((len(some), beam), bool)
-        ids[:, 0], todo[:, 0], seen[:, start] = start, True, True
-        gap[:, 0] = _gaps(x, norms, some, ids[:, :1])[:, 0]
+        begun = len(start)
+        ids[:, :begun], todo[:, :begun], seen[:, start] = start, True, True
+        gap[:, :begun] = _gaps(x, norms, some, ids[:, :begun])
         while todo.any():
             pick = np.argpartition(np.where(todo, gap, np.inf), expand - 1, axis=1)[:, :expand]
             go = todo[rows, pick]
@@ -86,14 +96,13 @@ def robust_prune(x: np.ndarray, points: np.ndarray, ids: np.ndarray, relax: floa
     return out
 
 
-def build_graph(x: np.ndarray, degree: int = DEGREE, beam: int = BUILD_BEAM) -> tuple[np.ndarray, int]:
-    """Edges (row, up to ``degree`` others, -1 for none) and the start row; ``x`` has no repeated rows."""
+def build_graph(x: np.ndarray, degree: int = DEGREE, beam: int = BUILD_BEAM) -> np.ndarray:
+    """Up to ``degree`` edges of every row, -1 for none; ``x`` has no repeated rows."""
     n = len(x)
     points = np.arange(n)
-    start = int(((x - x.mean(axis=0)) ** 2).sum(axis=1).argmin())
     edges = np.random.default_rng(7).integers(0, n, (n, degree))
     for relax in RELAX:
-        seen = beam_search(x, edges, start, x, min(beam, n))
+        seen = beam_search(x, edges, x, beam)
         edges = robust_prune(x, points, np.concatenate([seen, edges], 1), relax, degree)
         # Each edge is also offered in the other direction, then the lists are pruned again.
         a, b = np.repeat(points, degree), edges.ravel()
@@ -104,24 +113,17 @@ def build_graph(x: np.ndarray, degree: int = DEGREE, beam: int = BUILD_BEAM) ->
         back = np.full((n, 3 * degree), -1)
         back[b[place < 3 * degree], place[place < 3 * degree]] = a[place < 3 * degree]
         edges = robust_prune(x, points, np.concatenate([edges, back], 1), relax, degree)
-    return edges, start
+    return edges
 
 
 def search_graph(ids: np.ndarray, x: np.ndarray, query_ids: np.ndarray, q: np.ndarray, k: int = NEAREST,
                  beam: int = SEARCH_BEAM) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The k nearest rows found for each query, with exact distances; equal vectors share one place in the graph.
-
-    Where the beam has room for all distinct vectors, every one is compared and no graph is built.
-    """
+    """The k nearest rows found for each query, with exact distances; equal vectors share one place in the graph."""
     distinct, place = np.unique(x, axis=0, return_inverse=True)
     members = np.argsort(place.ravel(), kind="stable")
     begins = np.searchsorted(place.ravel()[members], np.arange(len(distinct) + 1))
-    if len(distinct) <= beam:
-        found = np.broadcast_to(np.arange(len(distinct)), (len(q), len(distinct)))
-    else:
-        small = distinct.astype(np.float32)
-        edges, start = build_graph(small)
-        found = beam_search(small, edges, start, q.astype(np.float32), beam)
+    small = distinct.astype(np.float32)
+    found = beam_search(small, build_graph(small), q.astype(np.float32), beam)
     out = []
     for own, v, near in zip(query_ids, q, found):
         near = near[near >= 0]
@@ -143,7 +145,7 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = NEAREST)
     """
     ok = finite("embedding", zero=False)
     return search_shards(vectors.filter(ok), queries.filter(ok), k, "double", lambda s: s,
-                         lambda ids, x, query_ids, q: search_graph(ids, x, query_ids, q, k))
+                         lambda ids, x, query_ids, q: search_graph(ids, x, query_ids, q, k), SHARD_ROWS)
 
 
 def build_nearest_vectors(spark: SparkSession, base_dir: str) -> DataFrame:

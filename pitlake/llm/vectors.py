@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 
 from pitlake.session import ship_library
 
-SHARD_ROWS = 4096
 QUERY_ROWS = 32_768
 
 
@@ -34,7 +33,7 @@ def matrix(column: pa.ChunkedArray) -> np.ndarray:
 
 
 def search_shards(vectors: DataFrame, queries: DataFrame, k: int, score_type: str, best_first: Callable[[Column], Column],
-                  search: Callable[[np.ndarray, np.ndarray, np.ndarray, np.ndarray], tuple]) -> DataFrame:
+                  search: Callable[[np.ndarray, np.ndarray, np.ndarray, np.ndarray], tuple], shard_rows: int) -> DataFrame:
     """The k best rows for each query: query_id, rank (from 1), vec_id, score.
 
     Both tables have ``vec_id`` and ``embedding``; a vec_id names one vector, and
@@ -44,7 +43,7 @@ def search_shards(vectors: DataFrame, queries: DataFrame, k: int, score_type: st
     spark = vectors.sparkSession
     ship_library(spark)
     vectors, queries = (t.select("vec_id", "embedding").distinct() for t in (vectors, queries))
-    shards = -(-vectors.count() // SHARD_ROWS) or 1
+    shards = -(-vectors.count() // shard_rows) or 1
     blocks = -(-queries.count() // QUERY_ROWS) or 1
     kind = pa.schema([("query_id", pa.int64()), ("vec_id", pa.int64()), ("score", pa.float64() if score_type == "double" else pa.int64())])
 

@@ -24,7 +24,8 @@ def valid(vectors, zero):
 
 @pytest.fixture(params=[4096, 250])
 def shard_rows(monkeypatch, request):
-    monkeypatch.setattr(shards, "SHARD_ROWS", request.param)
+    for module in (neighbours, inner_products):
+        monkeypatch.setattr(module, "SHARD_ROWS", request.param)
     monkeypatch.setattr(shards, "QUERY_ROWS", request.param // 10)
 
 
