@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import gc
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -22,6 +24,20 @@ def written(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def free_name(df: DataFrame, name: str) -> str:
+    """The name, with underscores added until no column of the table has it."""
+    taken = {c.lower() for c in df.columns}
+    while name in taken:
+        name += "_"
+    return name
+
+
+def drop_old_shuffles(spark: SparkSession) -> None:
+    """Free the disk that finished jobs hold: Spark deletes their shuffle files once its driver has collected its garbage."""
+    gc.collect()
+    spark.sparkContext._jvm.System.gc()
+
+
 def lookup_table(spark: SparkSession, rows: list, schema: str) -> DataFrame:
     """A table made from rows on the driver, marked for broadcast only while it is small."""
     df = spark.createDataFrame(rows, schema)

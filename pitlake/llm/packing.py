@@ -89,7 +89,8 @@ def word_ids(path: str) -> WordIds:
 
 
 def token_pieces(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY, end_id: int = END_ID, keep_ids: bool = False) -> DataFrame:
-    """doc_id, copy, piece, start, length and ids_crc32 of every piece of every document, with ``keep_ids`` the ids too.
+    """doc_id, copy, piece, start, length and ids_crc32 of every piece of every document, with ``keep_ids`` the ids too,
+    as little-endian unsigned 32-bit integers.
 
     A document is its ids and an end mark; null and empty texts are the mark
     alone.  Only documents above the capacity are cut.  ``copy`` is the same for all
@@ -98,8 +99,8 @@ def token_pieces(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY, end_
     """
     ship_library(docs.sparkSession)
     fields = [("piece", pa.int32()), ("start", pa.int64()), ("length", pa.int64()), ("ids_crc32", pa.int64())]
-    kind = pa.list_(pa.struct(fields + [("ids", pa.list_(pa.int32()))] * keep_ids))
-    names = "piece:int,start:long,length:long,ids_crc32:long" + ",ids:array<int>" * keep_ids
+    kind = pa.list_(pa.struct(fields + [("ids", pa.binary())] * keep_ids))
+    names = "piece:int,start:long,length:long,ids_crc32:long" + ",ids:binary" * keep_ids
 
     @F.arrow_udf(f"array<struct<{names}>>")
     def pieces(texts: pa.Array) -> pa.Array:
@@ -108,12 +109,13 @@ def token_pieces(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY, end_
             ids = ids_of.encode(text or b"") + end
             out.append([{"piece": i, "start": at // 4, "length": (min(at + 4 * capacity, len(ids)) - at) // 4,
                          "ids_crc32": zlib.crc32(ids[at : at + 4 * capacity]),
-                         **({"ids": np.frombuffer(ids[at : at + 4 * capacity], "<i4")} if keep_ids else {})}
+                         **({"ids": ids[at : at + 4 * capacity]} if keep_ids else {})}
                         for i, at in enumerate(range(0, len(ids), 4 * capacity))])
         return pa.array(out, kind)
 
-    rows = docs.select("doc_id", F.monotonically_increasing_id().alias("copy"), pieces("text").alias("pieces"))
-    return rows.select("doc_id", "copy", F.explode("pieces").alias("p")).select("doc_id", "copy", "p.*")
+    # The tokenizer stands inside explode: as a column of its own it would be run again to look for empty lists.
+    rows = docs.select("doc_id", F.monotonically_increasing_id().alias("copy"), "text")
+    return rows.select("doc_id", "copy", F.explode(pieces("text")).alias("p")).select("doc_id", "copy", "p.*")
 
 
 class Plan:

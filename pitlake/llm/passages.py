@@ -26,7 +26,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitlake.llm.common import written
+from pitlake.llm.common import drop_old_shuffles, written
 from pitlake.llm.suffixes import suffix_order
 from pitlake.session import ship_library
 from pitlake.sources.tables import load
@@ -317,9 +317,11 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     ship_library(docs.sparkSession)
     docs = docs.select("doc_id", "text").filter(F.col("doc_id").isNotNull() & (F.octet_length("text") >= WINDOW))
     shards = max(8, (docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // SHARD_BYTES)
-    names = (docs.mapInArrow(_deal_names(shards), "shard long, names binary, ids binary")
-             .repartition(shards, "shard").sortWithinPartitions("shard").mapInArrow(_shared_names, "doc_id long, name long"))
-    wanted = written(names.groupBy("doc_id").agg(F.collect_list("name").alias("names")), "shared-names")
+    wanted = written(
+        docs.mapInArrow(_deal_names(shards), "shard long, names binary, ids binary")
+        .repartition(shards, "shard").sortWithinPartitions("shard").mapInArrow(_shared_names, "doc_id long, name long")
+        .groupBy("doc_id").agg(F.collect_list("name").alias("names")), "shared-names")
+    drop_old_shuffles(docs.sparkSession)
     pieces = docs.join(wanted, "doc_id").mapInArrow(
         _deal_pieces(shards), "shard long, names binary, ids binary, starts binary, lengths binary, text binary")
     spans = (pieces.repartition(shards, "shard").sortWithinPartitions("shard")

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitlake.llm.common import written
+from pitlake.llm.common import free_name, written
 from pitlake.session import ship_library
 from pitlake.sources.tables import load
 
@@ -156,10 +156,10 @@ def score_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
 def keep_good_documents(docs: DataFrame, labels: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     """The rows of ``docs`` that score at least ``threshold``; each row is judged by its own text."""
     ship_library(docs.sparkSession)
-    rows = written(docs.select(F.struct("*").alias("doc"), statistics_column(F.col("text")).alias("stats")), "documents-with-statistics")
-    model = learned_model(rows.select("doc.doc_id", "stats"), labels)
-    good = rows.filter(score_column(model, F.col("stats")) >= threshold)
-    return good.select(*[F.col("doc")[c].alias(c) for c in docs.columns])
+    stats = free_name(docs, "stats")
+    rows = written(docs.withColumn(stats, statistics_column(F.col("text"))), "documents-with-statistics")
+    model = learned_model(rows.select("doc_id", F.col(stats).alias("stats")), labels)
+    return rows.filter(score_column(model, F.col(stats)) >= threshold).select(*docs.columns)
 
 
 def build_quality_scores(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -18,7 +18,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitlake.llm.common import written
+from pitlake.llm.common import free_name, written
 from pitlake.llm.graph import connected_components
 from pitlake.session import ship_library
 from pitlake.sources.tables import load
@@ -213,12 +213,13 @@ def drop_near_duplicates(docs: DataFrame, shingle: int = SHINGLE_WORDS, radius:
     id are told apart.  A row without an id is kept only where its group has no id.
     """
     ship_library(docs.sparkSession)
-    rows = written(docs.select(F.struct("*").alias("doc"), F.monotonically_increasing_id().alias("row"),
-                               simhash(F.col("text"), shingle).alias("fp")), "numbered-documents")
+    row, fp = free_name(docs, "row"), free_name(docs, "fp")
+    numbered = docs.withColumn(row, F.monotonically_increasing_id())
+    rows = written(numbered.withColumn(fp, simhash(F.col("text"), shingle)), "numbered-documents")
     first = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "row")
-    classes = _classes(rows.select("doc.doc_id", "row", "fp"), first, radius)
-    kept = classes.groupBy("root").agg(F.min("least").alias("least")).select("least.row")
-    return rows.join(kept, "row", "left_semi").select(*[F.col("doc")[c].alias(c) for c in docs.columns])
+    classes = _classes(rows.select("doc_id", F.col(row).alias("row"), F.col(fp).alias("fp")), first, radius)
+    kept = classes.groupBy("root").agg(F.min("least").alias("least")).select(F.col("least.row").alias(row))
+    return rows.join(kept, row, "left_semi").select(*docs.columns)
 
 
 def build_near_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:

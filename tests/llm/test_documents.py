@@ -250,8 +250,8 @@ def test_sequences_can_be_read_back(spark):
     encode = packing.word_ids(packing.default_tokenizer()).encode
     found = {}
     for r in sorted(out, key=lambda r: r["piece"]):
-        found.setdefault((r["doc_id"], r["copy"]), []).extend(r["ids"])
-        assert len(r["ids"]) == r["length"] and r["offset"] + r["length"] <= 64
+        found.setdefault((r["doc_id"], r["copy"]), []).extend(np.frombuffer(r["ids"], "<u4").tolist())
+        assert len(r["ids"]) == 4 * r["length"] and r["offset"] + r["length"] <= 64
     want = [(i, [*np.frombuffer(encode((t or "").encode()), "<u4").tolist(), 1]) for i, t in rows]
     assert sorted(((i, ids) for (i, _), ids in found.items()), key=str) == sorted(want, key=str)
 
