@@ -154,12 +154,21 @@ def score_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
 
 
 def keep_good_documents(docs: DataFrame, labels: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
-    """The rows of ``docs`` that score at least ``threshold``; each row is judged by its own text."""
+    """The rows of ``docs`` that score at least ``threshold``; each row is judged by its own text.
+
+    Equal texts have equal scores, so poor texts are told by a 128-bit hash and no
+    table of texts is written on the way.
+    """
     ship_library(docs.sparkSession)
-    stats = free_name(docs, "stats")
-    rows = written(docs.withColumn(stats, statistics_column(F.col("text"))), "documents-with-statistics")
-    model = learned_model(rows.select("doc_id", F.col(stats).alias("stats")), labels)
-    return rows.filter(score_column(model, F.col(stats)) >= threshold).select(*docs.columns)
+    text = F.coalesce("text", F.lit(""))
+    hashes = [F.xxhash64(F.lit(seed), text) for seed in (1, 2)]
+    stats = written(docs.select("doc_id", *[h.alias(f"hash{i}") for i, h in enumerate(hashes)], statistics_column(F.col("text")).alias("stats")),
+                    "text-statistics")
+    good = (stats.filter(score_column(learned_model(stats, labels), F.col("stats")) >= threshold)
+            .select(F.struct("hash0", "hash1").alias("good")).distinct())
+    key = free_name(docs, "key")
+    rows = docs.withColumn(key, F.struct(*[h.alias(f"hash{i}") for i, h in enumerate(hashes)]))
+    return rows.join(good.withColumnRenamed("good", key), key, "left_semi").select(*docs.columns)
 
 
 def build_quality_scores(spark: SparkSession, base_dir: str) -> DataFrame:
