@@ -1,45 +1,59 @@
 """Pipe-delimited extracts: encoding per file, ragged rows, header aliases, periods.
 
 Delivered files are text with a header line, one file per dataset and
-period, named ``YYYYTT.csv``.  Everything is read as text.
+period, named ``YYYYTT.csv``.  Everything is read as text.  One distributed pass
+over the lines finds out how each file is written; no file is opened on Spark's driver.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from pitlake.functions.periods import parse_period
 
 SEPARATOR = "|"
 FALLBACK_ENCODING = "ISO-8859-1"
+PERIOD_IN_NAME = r"(?:^|/)([0-9]{6})\.csv(?:/|$)"
 
 
-def file_encodings(spark: SparkSession, path: str) -> DataFrame:
-    """(file, encoding) per file: UTF-8 when every line is valid UTF-8, else Latin-1.
+@dataclass(frozen=True)
+class FileGroup:
+    """Files that are written alike, and their rows with columns named as in the header, plus ``_file``."""
 
-    One distributed pass over the lines; the result has one row per file.
+    header: list[str]
+    files: list[str]
+    rows: DataFrame
+
+
+def inspect_files(spark: SparkSession, path: str, names: str = "*") -> DataFrame:
+    """One row per file: its encoding, header names and line end, and whether values hold line breaks.
+
+    A file is UTF-8 when every line is valid UTF-8, else Latin-1.  A line with an odd
+    number of quotes is part of a longer record; such files cannot be read in splits.
+    An empty file has one column without a name.  ``names`` is a pattern for file names.
     """
-    lines = spark.read.option("recursiveFileLookup", "true").text(path).select(
-        F.col("_metadata.file_path").alias("file"), "value")
-    return lines.groupBy("file").agg(F.bool_and(F.is_valid_utf8("value")).alias("_utf8")).select(
-        "file", F.when(F.col("_utf8"), F.lit("UTF-8")).otherwise(F.lit(FALLBACK_ENCODING)).alias("encoding"))
-
-
-def _first_line(spark: SparkSession, file: str, encoding: str) -> str:
-    """Header line of one file, read through the Hadoop file system (a single line)."""
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    p = jvm.org.apache.hadoop.fs.Path(file)
-    stream = p.getFileSystem(conf).open(p)
-    try:
-        reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, encoding))
-        line = reader.readLine() or ""
-    finally:
-        stream.close()
-    return line.lstrip("﻿")
+    value, file = F.col("value"), F.col("_metadata.file_path").alias("file")
+    text = spark.read.option("recursiveFileLookup", "true").option("pathGlobFilter", names).option("lineSep", "\n").text(path)
+    files = spark.createDataFrame([(f,) for f in text.inputFiles()], "file string")  # names only; scans pass over empty files
+    lines = text.select(
+        file, value, F.is_valid_utf8(value).alias("_utf8"),
+        F.when(F.col("_metadata.file_block_start") == 0, F.monotonically_increasing_id()).alias("_place"),
+        (F.octet_length(value) - F.octet_length(F.replace(value, F.lit('"'), F.lit("")))).alias("_quotes"))
+    found = lines.groupBy("file").agg(
+        F.min_by(value.cast("binary"), "_place").alias("_first"), F.bool_and("_utf8").alias("_utf8"),
+        F.bool_or(F.col("_quotes") % 2 == 1).alias("broken_lines"))
+    encoding = F.when(F.col("_utf8"), F.lit("UTF-8")).otherwise(F.lit(FALLBACK_ENCODING))
+    first = F.when(F.col("_utf8"), F.decode("_first", "UTF-8")).otherwise(F.decode("_first", FALLBACK_ENCODING))
+    header = F.transform(F.split(F.regexp_replace(first, r"^﻿|\r$", ""), r"\|"), lambda n: F.trim(F.btrim(F.trim(n), F.lit('"'))))
+    # Local paths are written file:/x in one place and file:///x in the other.
+    one_form = [F.regexp_replace(df["file"], "^file:/+", "file:/") for df in (files, found)]
+    return files.join(found, one_form[0] == one_form[1], "left").select(
+        files["file"], encoding.alias("encoding"), F.coalesce(header, F.array(F.lit(""))).alias("header"),
+        F.coalesce(first.endswith("\r"), F.lit(False)).alias("crlf"), F.coalesce("broken_lines", F.lit(False)).alias("broken_lines"))
 
 
 def _field_count(col: F.Column) -> F.Column:
@@ -47,9 +61,12 @@ def _field_count(col: F.Column) -> F.Column:
     return F.size(F.split(unquoted, r"\|"))
 
 
-def _read_group(spark: SparkSession, files: list[str], header: list[str], encoding: str) -> DataFrame:
-    schema = ", ".join(f"`c{i}` string" for i in range(len(header))) + ", `_corrupt` string"
-    df = (spark.read.option("sep", SEPARATOR).option("header", True).option("encoding", encoding)
+def _read_group(spark: SparkSession, files: list[str], like: Row) -> DataFrame:
+    """Rows of files written alike; quotes inside values are doubled."""
+    width = len(like["header"])
+    schema = ", ".join(f"`c{i}` string" for i in range(width)) + ", `_corrupt` string"
+    df = (spark.read.option("sep", SEPARATOR).option("header", True).option("encoding", like["encoding"])
+          .option("escape", '"').option("lineSep", "\r\n" if like["crlf"] else "\n").option("multiLine", like["broken_lines"])
           .option("columnPruning", False)  # a parser that skips columns does not see surplus fields
           .option("mode", "PERMISSIVE").option("columnNameOfCorruptRecord", "_corrupt")
           .schema(schema).csv(files))
@@ -57,79 +74,57 @@ def _read_group(spark: SparkSession, files: list[str], header: list[str], encodi
     # The test also reads a data column: Spark refuses plans that read only
     # the corrupt-record column from a raw CSV scan.
     too_long = F.col("_corrupt").isNotNull() & (
-        _field_count(F.coalesce(F.col("_corrupt"), F.col("c0"))) > len(header))
+        _field_count(F.coalesce(F.col("_corrupt"), F.col("c0"))) > width)
     df = df.where(~too_long)
-    return df.select(*[F.col(f"c{i}").alias(h) for i, h in enumerate(header)],
+    return df.select(*[F.col(f"c{i}").alias(h) for i, h in enumerate(like["header"])],
                      F.col("_metadata.file_path").alias("_file"))
 
 
-def read_delimited(spark: SparkSession, path: str) -> list[tuple[list[str], DataFrame]]:
-    """Read a folder of delimited files, grouped by (header, encoding).
+def read_delimited(spark: SparkSession, path: str, names: str = "*") -> list[FileGroup]:
+    """Read a folder of delimited files, grouped by the way they are written; ``names`` is a pattern for file names."""
+    groups: dict[tuple, list[Row]] = {}
+    for row in inspect_files(spark, path, names).collect():  # one row per file
+        groups.setdefault((tuple(row["header"]), row["encoding"], row["crlf"], row["broken_lines"]), []).append(row)
+    out = []
+    for _, like in sorted(groups.items()):
+        files = sorted(r["file"] for r in like)
+        out.append(FileGroup(like[0]["header"], files, _read_group(spark, files, like[0])))
+    return out
+
 
-    Returns one (header, DataFrame) per group, columns named as in the
-    header, plus ``_file``.  Header lines are read on the driver, one line
-    per file; rows are read by executors.
+def _columns(header: Sequence[str], aliases: Mapping[str, str]) -> dict[str, str]:
+    """The column that each header name stands for.
+
+    Names compare without case and without a leading ``#``; one that has no alias is put in lower case.
     """
-    enc = file_encodings(spark, path).collect()  # one row per file
-    groups: dict[tuple[tuple[str, ...], str], list[str]] = {}
-    for row in enc:
-        header = tuple(h.strip().strip('"').strip()
-                       for h in _first_line(spark, row["file"], row["encoding"]).split(SEPARATOR))
-        groups.setdefault((header, row["encoding"]), []).append(row["file"])
-    return [(list(h), _read_group(spark, files, list(h), e)) for (h, e), files in sorted(groups.items())]
+    known = {k.lstrip("#").strip().lower(): v for k, v in aliases.items()}
+    return {h: known.get(name := h.lstrip("#").strip().lower(), name) for h in header}
+
+
+def missing_columns(header: Sequence[str], aliases: Mapping[str, str], required: Sequence[str]) -> list[str]:
+    """Required columns that no name of the header stands for."""
+    found = _columns(header, aliases).values()
+    return [c for c in required if c not in found]
 
 
-def conform_headers(groups: Sequence[tuple[list[str], DataFrame]], aliases: Mapping[str, str],
+def conform_headers(groups: Sequence[FileGroup], aliases: Mapping[str, str],
                     required: Sequence[str]) -> tuple[DataFrame | None, list[tuple[str, list[str]]]]:
-    """Rename header aliases (with or without a leading ``#``) and union the groups.
+    """Rename header names to columns and union the groups.
 
-    Names compare without case; a name that has no alias is put in lower case.
-    A group missing a required column is rejected; the list of rejected
-    files and missing columns is returned beside the union.
+    Files missing a required column are rejected; the list of them with the
+    columns they lack is returned beside the union.
     """
-    norm = {k.lstrip("#").strip().lower(): v for k, v in aliases.items()}
-    kept: list[DataFrame] = []
+    out: DataFrame | None = None
     rejected: list[tuple[str, list[str]]] = []
-    for header, df in groups:
-        mapping = {h: norm.get(name := h.lstrip("#").strip().lower(), name) for h in header}
-        missing = [c for c in required if c not in mapping.values()]
-        if missing:
-            files = [r["_file"] for r in df.select("_file").distinct().collect()]
-            rejected += [(f, missing) for f in files]
+    for group in groups:
+        if missing := missing_columns(group.header, aliases, required):
+            rejected += [(f, missing) for f in group.files]
             continue
-        kept.append(df.withColumnsRenamed(mapping))
-    out = None
-    for df in kept:
-        out = df if out is None else out.unionByName(df, allowMissingColumns=True)
+        rows = group.rows.withColumnsRenamed(_columns(group.header, aliases))
+        out = rows if out is None else out.unionByName(rows, allowMissingColumns=True)
     return out, rejected
 
 
 def periods_from_files(df: DataFrame, file_col: str = "_file") -> DataFrame:
     """Distinct periods named by ``YYYYTT.csv`` files (or folders of that name)."""
-    name = F.regexp_extract(F.col(file_col), r"(?:^|/)([0-9]{6})\.csv(?:/|$)", 1)
-    return df.select(parse_period(name).alias("periodo")).where("periodo IS NOT NULL").distinct()
-
-
-# Header aliases of the billing extract: delivered name (any case, with or
-# without a leading "#") to canonical name.
-BILLING_HEADER_ALIASES = {
-    "COD_PERIODO": "periodo",
-    "CODIGO_PERIODO": "periodo",
-    "CODIGO_ALUMNO": "cod_alumno",
-    "COD_TIPODOCUMENTO": "tipo_documento",
-    "TIPO_DOC": "tipo_documento",
-    "BOLETAS_PROGRAMADAS": "cod_documento",
-    "ESTADO_BOLETA": "estado_documento",
-    "FEC_DOCUMENTO": "fecha_documento",
-    "FEC_VENCIMIENTO": "fecha_vencimiento",
-    "MTO_PAGADO": "monto_pagado",
-    "EST_COBRANZADETALLE": "est_cobranza",
-    "FECHA_PAGO": "fecha_pago",
-    "BOLETA_ASOCIADA": "cod_documento_asociado",
-}
-BILLING_REQUIRED = ("periodo", "cod_alumno", "tipo_documento", "cod_documento", "monto")
-
-
-def read_billing_extracts(spark: SparkSession, path: str) -> tuple[DataFrame | None, list]:
-    """Delivered billing files to one text table with canonical headers, plus rejected files."""
-    return conform_headers(read_delimited(spark, path), BILLING_HEADER_ALIASES, BILLING_REQUIRED)
+    return df.select(parse_period(F.regexp_extract(F.col(file_col), PERIOD_IN_NAME, 1)).alias("periodo")).where("periodo IS NOT NULL").distinct()

@@ -73,36 +73,66 @@ def _promote(df: DataFrame, target: T.StructType) -> DataFrame:
     return df.select(*cols)
 
 
-def _wider(a: T.DataType, b: T.DataType) -> T.DataType:
-    if a == b:
+# Whole-number types and the digits they need as decimals.
+WHOLE_DIGITS = {"tinyint": 3, "smallint": 5, "int": 10, "bigint": 20}
+FILE_BYTES = 256 << 20
+
+
+def wider_type(a: T.DataType, b: T.DataType) -> T.DataType:
+    """The narrowest type that holds the values of both; text when nothing else does.
+
+    Whole numbers and decimals stay exact; with a float or double they become double.
+    """
+    if a == b or isinstance(b, T.NullType):
         return a
-    numeric = [T.IntegerType(), T.LongType(), T.DoubleType()]
-    if a in numeric and b in numeric:
-        return numeric[max(numeric.index(a), numeric.index(b))]
+    if isinstance(a, T.NullType):
+        return b
+    kinds = {a.simpleString(), b.simpleString()}
+    if kinds <= set(WHOLE_DIGITS):
+        return max(a, b, key=lambda t: WHOLE_DIGITS[t.simpleString()])
+    if isinstance(a, T.NumericType) and isinstance(b, T.NumericType):
+        if kinds & {"float", "double"}:
+            return T.DoubleType()
+        exact = [t if isinstance(t, T.DecimalType) else T.DecimalType(WHOLE_DIGITS[t.simpleString()], 0) for t in (a, b)]
+        scale = max(t.scale for t in exact)
+        digits = max(t.precision - t.scale for t in exact) + scale
+        return T.DecimalType(digits, scale) if digits <= 38 else T.StringType()
+    if kinds == {"date", "timestamp"}:
+        return T.TimestampType()
     return T.StringType()
 
 
+def folder_bytes(spark: SparkSession, paths: Sequence[str]) -> int:
+    """Size of everything below the paths."""
+    sizes = []
+    for path in paths:
+        p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+        sizes.append(p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getContentSummary(p).getLength())
+    return sum(sizes)
+
+
 def compact_dataset(spark: SparkSession, paths: Sequence[str], out_root: str, name: str,
-                    parts: int | None = None, stamp: str | None = None) -> str:
-    """Union non-empty Parquet inputs with type promotion into a time-stamped snapshot.
+                    file_bytes: int = FILE_BYTES, stamp: str | None = None) -> str:
+    """Union Parquet inputs with type promotion into a time-stamped snapshot of few files.
 
-    Columns added over time are filled with null; an integer column that
-    became a double is promoted.  ``parts`` bounds the number of output
-    files.  Returns the snapshot path.
+    Columns added over time are filled with null, and a column whose type changed gets one
+    that holds all its values.  Inputs with the same columns are read together.  The number
+    of files follows from the size of the inputs.  Returns the snapshot path.
     """
-    frames = [spark.read.parquet(p) for p in paths]
+    alike: dict[str, list[str]] = {}
     merged: dict[str, T.DataType] = {}
-    for df in frames:
-        for f in df.schema.fields:
-            merged[f.name] = _wider(merged[f.name], f.dataType) if f.name in merged else f.dataType
+    for path in paths:
+        schema = spark.read.parquet(path).schema
+        alike.setdefault(schema.json(), []).append(path)
+        for f in schema.fields:
+            merged[f.name] = wider_type(merged[f.name], f.dataType) if f.name in merged else f.dataType
     target = T.StructType([T.StructField(n, t) for n, t in merged.items()])
     out = None
-    for df in frames:
-        p = _promote(df, target)
-        out = p if out is None else out.unionByName(p)
+    for same in alike.values():
+        part = _promote(spark.read.parquet(*same), target)
+        out = part if out is None else out.unionByName(part)
     stamp = stamp or datetime.datetime.now(datetime.timezone.utc).strftime("%Y%m%dT%H%M%S")
     dest = f"{out_root.rstrip('/')}/{name}_{stamp}"
-    if parts:
-        out = out.repartition(parts)
-    out.write.mode("errorifexists").parquet(dest)
+    files = -(-folder_bytes(spark, paths) // file_bytes)
+    out.repartition(max(1, files)).write.mode("errorifexists").parquet(dest)
     return dest
