@@ -86,7 +86,8 @@ def leaf_paths(model: IsolationForestModel) -> tuple[list[dict], int, float]:
             for s, (f, (l, h, w)) in enumerate(sorted(cond.items())):
                 feat[i, s], lo[i, s], hi[i, s], b[i, s] = f, l, h, w
         expected += sum(v * w for v, w, _ in leaves)
-        trees.append({"feat": feat, "lo": lo, "hi": hi, "b": b, "value": value})
+        cuts = {int(f): np.unique(np.r_[lo[feat == f], hi[feat == f]]) for f in np.unique(feat) if f >= 0}
+        trees.append({"feat": feat, "lo": lo, "hi": hi, "b": b, "value": value, "cuts": cuts})
     n_trees = max(len(trees), 1)
     return trees, slots, expected / n_trees
 
@@ -128,6 +129,22 @@ def contribution_table(tree: dict, slots: int) -> np.ndarray:
     return table
 
 
+def tree_cells(x: np.ndarray, tree: dict) -> tuple[np.ndarray, np.ndarray]:
+    """One row of each cell of a tree that holds rows, and the place of every row's cell among them.
+
+    The bounds of a tree's leaves part each feature into ranges.  Rows in the same ranges
+    meet the same splits, so they have the same attributions.
+    """
+    cell, size = np.zeros(len(x), dtype=np.int64), 1
+    for f, cuts in tree["cuts"].items():
+        if size * (len(cuts) + 1) >= 1 << 62:
+            cell = np.unique(cell, return_inverse=True)[1].astype(np.int64)
+            size = len(x)
+        cell = cell * (len(cuts) + 1) + np.searchsorted(cuts, x[:, f], side="right")
+        size *= len(cuts) + 1
+    return np.unique(cell, return_index=True, return_inverse=True)[1:]
+
+
 def attribute_rows(x: np.ndarray, trees: list[dict], slots: int, n_features: int) -> np.ndarray:
     """Per row and feature: Shapley value of the mean path length (rows × features)."""
     n = len(x)
@@ -135,8 +152,11 @@ def attribute_rows(x: np.ndarray, trees: list[dict], slots: int, n_features: int
     if n == 0:
         return phi
     shifts = (1 << np.arange(slots))[None, None, :]
+    every_row = x
     for tree in trees:
         feat = tree["feat"]
+        some, place = tree_cells(every_row, tree)
+        x, n = every_row[some], len(some)
         n_leaves = feat.shape[0]
         pad = feat < 0
         xs = x[:, np.where(pad, 0, feat)]
@@ -151,7 +171,7 @@ def attribute_rows(x: np.ndarray, trees: list[dict], slots: int, n_features: int
         flat = feat.reshape(-1)
         valid = np.flatnonzero(flat >= 0)
         to_feature[valid, flat[valid]] = 1.0
-        phi += contrib.reshape(n, -1) @ to_feature
+        phi += (contrib.reshape(n, -1) @ to_feature)[place]
     return phi / len(trees)
 
 
