@@ -61,6 +61,6 @@ def feature_drift(rows: DataFrame, features: list[str], days: int = RECENT_DAYS)
 
 def build_feature_drift(spark: SparkSession, base_dir: str) -> DataFrame:
     """Drift of the compact anomaly model's inputs on the last seven days with transfers it could be trained on."""
-    events = stored(prepared_events(load(spark, base_dir, "transfers")), "events")
-    dated = training_rows(events).select("pk", "creation_date")
-    return feature_drift(compact_features(events).join(dated, "pk"), COMPACT_FEATURES)
+    columns = ["pk", "creation_date", "creation_ts", "debtor_id", "creditor_id", "transaction_amount", "transaction_type", "same_customer_flag"]
+    events = stored(prepared_events(load(spark, base_dir, "transfers"), columns), "events")
+    return feature_drift(training_rows(compact_features(events)), COMPACT_FEATURES)
