@@ -1,9 +1,10 @@
-"""Latest versions and event times of transfers that are made up for these tests."""
+"""Latest versions, event times and predictions of transfers that are made up for these tests."""
 
 import datetime
 
 from pitlake.operators.dedupe import latest_by
-from pitlake.plans.transfers import events
+from pitlake.operators.forest import fit_isolation_forest
+from pitlake.plans.transfers import events, scoring
 
 
 def test_rows_are_sorted_once_to_find_latest_versions(spark):
@@ -22,3 +23,18 @@ def test_event_times_do_not_depend_on_the_time_zone(spark):
     found = events.with_event_time(spark.createDataFrame([(day, t) for t in texts], "creation_date date, creation_time string"))
     half_past_two = datetime.datetime(2024, 3, 31, 2, 30)
     assert [r.creation_ts for r in found.collect()] == [half_past_two, half_past_two, None, None, None, None, None]
+
+
+def test_predictions_are_made_where_the_transfers_lie(spark):
+    at = datetime.datetime(9999, 1, 1)
+    rows = [(f"t{i}", at, f"p{i % 3}", "c", "M" if i % 4 == 0 else None, float(i)) for i in range(40)]
+    features = spark.createDataFrame(rows, "pk string, creation_ts timestamp_ntz, debtor_id string, creditor_id string, "
+                                           "same_customer_flag string, transaction_amount double")
+    watch_list = spark.createDataFrame([("debtor", "p1")], "side string, person_id string")
+    model, _ = fit_isolation_forest(features, ["transaction_amount"], n_trees=5)
+    found = scoring.final_scores(model, features, watch_list, ["pk", "creation_ts", "same_customer_flag", "transaction_amount"])
+    assert "SortMergeJoin" not in found._jdf.queryExecution().executedPlan().toString()
+    scores = {r.pk: r for r in found.collect()}
+    assert len(scores) == 40 and all(r.creation_ts == at for r in scores.values())
+    assert scores["t4"].score == 99.0 and scores["t4"].prediction == 1
+    assert scores["t8"].score == 0.0 and scores["t8"].prediction == 0
