@@ -2,12 +2,10 @@
 
 from __future__ import annotations
 
-import gc
-
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from pitlake.session import scratch_path
+from pitlake.session import scratch_path, shuffles_freed
 
 # Rows of a lookup table that may be sent to every executor.
 BROADCAST_ROWS = 200_000
@@ -17,10 +15,11 @@ def written(df: DataFrame, name: str) -> DataFrame:
     """Write a table to the shared scratch folder and read it back.
 
     Cuts the lineage, so later steps read the files instead of repeating the
-    work, also after the loss of an executor.
+    work, also after the loss of an executor.  The shuffle files of the work are deleted.
     """
     path = scratch_path(df.sparkSession, name)
-    df.write.parquet(path)
+    with shuffles_freed(df.sparkSession):
+        df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
@@ -32,12 +31,6 @@ def free_name(df: DataFrame, name: str) -> str:
     return name
 
 
-def drop_old_shuffles(spark: SparkSession) -> None:
-    """Free the disk that finished jobs hold: Spark deletes their shuffle files once its driver has collected its garbage."""
-    gc.collect()
-    spark.sparkContext._jvm.System.gc()
-
-
 def lookup_table(spark: SparkSession, rows: list, schema: str) -> DataFrame:
     """A table made from rows on the driver, marked for broadcast only while it is small."""
     df = spark.createDataFrame(rows, schema)

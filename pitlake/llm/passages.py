@@ -26,7 +26,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitlake.llm.common import drop_old_shuffles, written
+from pitlake.llm.common import written
 from pitlake.llm.suffixes import suffix_order
 from pitlake.session import ship_library
 from pitlake.sources.tables import load
@@ -78,6 +78,11 @@ def window_names(data: np.ndarray, window: int = WINDOW) -> np.ndarray:
     return out
 
 
+def short_names(names: np.ndarray) -> np.ndarray:
+    """Half of each name: enough within one shard or document, where a chance meeting only costs a comparison."""
+    return names.astype(np.uint32)
+
+
 def named_pieces(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """(data, document index, start, windows, name) of each run of windows with one name, within its document."""
     lengths = np.fromiter(map(len, texts), np.int64, len(texts))
@@ -172,9 +177,9 @@ def _deal_names(shards: int):
             first[1:] = name[1:] != name[:-1]
             sent = first.copy()
             sent[1:] |= first[:-1]
-            yield from _parcel_rows(columns, name[sent], shards, [name[sent], own[sent]])
+            yield from _parcel_rows(columns, name[sent], shards, [short_names(name[sent]), own[sent]])
             if not sent.all():
-                yield from _rows(columns, [-1 - int(own[0] % 65_536)], [name[~sent].tobytes()], [own[~sent].tobytes()])
+                yield from _rows(columns, [-1 - int(own[0] % 65_536)], [short_names(name[~sent]).tobytes()], [own[~sent].tobytes()])
 
     return run
 
@@ -182,7 +187,7 @@ def _deal_names(shards: int):
 def _shared_names(batches):
     """First pass, reduce side: (doc_id, name) for each name that two documents have."""
     for shard, (names, ids) in _by_shard(batches):
-        name, own = _joined(names, np.uint64), _joined(ids, np.int64)
+        name, own = _joined(names, np.uint32), _joined(ids, np.int64)
         if shard >= 0:
             order = np.argsort(name, kind="stable")
             name, own = name[order], own[order]
@@ -190,7 +195,7 @@ def _shared_names(batches):
             several = np.maximum.reduceat(own, begins) > np.minimum.reduceat(own, begins)
             keep = np.repeat(several, np.diff(np.append(begins, len(name))))
             name, own = name[keep], own[keep]
-        yield from _rows(["doc_id", "name"], own, name.view(np.int64))
+        yield from _rows(["doc_id", "name"], own, name.view(np.int32))
 
 
 def _deal_pieces(shards: int):
@@ -207,18 +212,20 @@ def _deal_pieces(shards: int):
             _, doc, at, size, name = named_pieces(texts)
             begins = np.cumsum([0] + [len(t) for t in texts])[:-1]
             listed = np.repeat(np.arange(len(ids), dtype=np.uint64), np.diff(wanted.offsets.to_numpy()))
-            known = np.isin(name + _mixed(doc.astype(np.uint64)), wanted.flatten().to_numpy().view(np.uint64) + _mixed(listed))
+            known = np.isin(short_names(name) + _mixed(doc.astype(np.uint64)),
+                            wanted.flatten().to_numpy().view(np.uint32) + _mixed(listed))
             doc, start, length, name = doc[known], (at - begins[doc])[known], size[known] + WINDOW - 1, name[known]
             order = np.argsort(ids[doc], kind="stable")
             doc, start, length, name = doc[order], start[order], length[order], name[order]
             own, first = ids[doc], {}
+            start, length = start.astype(np.int32), length.astype(np.int32)  # Spark's texts are below 2 GB
             pieces = [texts[d][a : a + n] for d, a, n in zip(doc.tolist(), start.tolist(), length.tolist())]
             sent = np.fromiter((first.setdefault(p, i) == i for p, i in zip(pieces, own.tolist())), bool, len(pieces))
             if not sent.all():
-                done = [x[~sent].astype(np.int64).tobytes() for x in (own, start, length)]
+                done = [x[~sent].tobytes() for x in (own, start, length)]
                 yield from _rows(columns, [-1 - int(own[0] % 65_536)], [b""], *[[x] for x in done], [b""])
             for shard, (rows,) in _parcels(name[sent], shards, [np.flatnonzero(sent)]):
-                yield from _rows(columns, [shard], [name[rows].tobytes()], *[[x[rows].astype(np.int64).tobytes()] for x in (own, start, length)],
+                yield from _rows(columns, [shard], [short_names(name[rows]).tobytes()], *[[x[rows].tobytes()] for x in (own, start, length)],
                                  [b"".join([pieces[r] for r in rows])])
 
     return run
@@ -264,11 +271,11 @@ def _repeated_spans(batches):
     """Second pass, reduce side: (doc_id, start, length) to remove."""
     columns = ["doc_id", "start", "length"]
     for shard, (names, ids, starts, lengths, text) in _by_shard(batches):
-        own, start, length = (_joined(x, np.int64) for x in (ids, starts, lengths))
+        own, start, length = _joined(ids, np.int64), *(_joined(x, np.int32).astype(np.int64) for x in (starts, lengths))
         if shard < 0:
             yield from _rows(columns, own, start, length)
             continue
-        name, data, ends = _joined(names, np.uint64), b"".join(text), np.cumsum(length)
+        name, data, ends = _joined(names, np.uint32), b"".join(text), np.cumsum(length)
         order = np.argsort(own, kind="stable")
         first: dict[bytes, int] = {}
         place = np.empty(len(own), np.int64)
@@ -281,7 +288,7 @@ def _repeated_spans(batches):
         yield from _rows(columns, own[again], start[again], length[again])
         own, start, place, name = own[~again], start[~again], place[~again], name[~again]
         # Only names with several texts are left to sort: their windows may meet in part.
-        called = np.zeros(len(pieces), np.uint64)
+        called = np.zeros(len(pieces), np.uint32)
         called[place] = name
         _, group, count = np.unique(called, return_inverse=True, return_counts=True)
         open_ = np.flatnonzero(count[group] > 1)
@@ -319,9 +326,8 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     shards = max(8, (docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // SHARD_BYTES)
     wanted = written(
         docs.mapInArrow(_deal_names(shards), "shard long, names binary, ids binary")
-        .repartition(shards, "shard").sortWithinPartitions("shard").mapInArrow(_shared_names, "doc_id long, name long")
+        .repartition(shards, "shard").sortWithinPartitions("shard").mapInArrow(_shared_names, "doc_id long, name int")
         .groupBy("doc_id").agg(F.collect_list("name").alias("names")), "shared-names")
-    drop_old_shuffles(docs.sparkSession)
     pieces = docs.join(wanted, "doc_id").mapInArrow(
         _deal_pieces(shards), "shard long, names binary, ids binary, starts binary, lengths binary, text binary")
     spans = (pieces.repartition(shards, "shard").sortWithinPartitions("shard")
