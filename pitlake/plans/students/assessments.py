@@ -19,6 +19,7 @@ COMPONENT_KEY = ["periodo", "cod_alumno", "cod_curso", "cod_tipo_prueba", "num_p
 SIMPLE_TERM = r"^([0-9]+(?:\.[0-9]+)?)%\(([A-Za-z0-9]+)\)$"
 AVERAGE_TERM = r"(?i)^([0-9]+(?:\.[0-9]+)?)%PROM\(([A-Za-z]+),([0-9]+)(?:,[^)]*)?\)$"
 ABSENT_CODE = 88.0
+MOST_FORMULAS = 200_000  # that are broadcast
 
 # Assessment families by type code.
 FAMILIES = {
@@ -70,13 +71,17 @@ def course_progress(grades: DataFrame, weights: DataFrame, extra_keys=()) -> Dat
     """Weight completed, grade so far, remaining attainable and best attainable per course.
 
     Components outside the formula are ignored; formula components with no
-    grade count as remaining.
+    grade count as remaining.  Grades of a course travel as one map, so nothing is
+    moved where ``grades`` are partitioned by student and period.
     """
     gkeys = KEY + list(extra_keys) + ["cod_curso", "formula"]
-    groups = grades.select(*gkeys).distinct()
-    comps = groups.join(broadcast_if_small(weights), "formula")
-    g = grades.groupBy(*gkeys, "component").agg(F.max("grade").alias("grade"))
-    j = comps.join(g, gkeys + ["component"], "left")
+    known = F.expr(" AND ".join(f"{c} IS NOT NULL" for c in [*gkeys, "component"]))  # a missing key matches no component
+    courses = (grades.groupBy(*gkeys, "component").agg(F.max("grade").alias("grade"))
+               .groupBy(*gkeys).agg(F.map_from_entries(F.collect_list(F.when(known, F.struct("component", "grade")))).alias("_grades")))
+    # Components come in order, so that sums of the same numbers are always the same.
+    parts = weights.groupBy("formula").agg(F.array_sort(F.collect_list(F.struct("component", "weight"))).alias("_parts"))
+    j = (courses.join(broadcast_if_small(parts, MOST_FORMULAS), "formula").select(*gkeys, "_grades", F.inline("_parts"))
+         .select(*gkeys, "weight", F.try_element_at("_grades", F.col("component")).alias("grade")))
     graded = F.col("grade").isNotNull()
     agg = j.groupBy(*gkeys).agg(
         F.coalesce(F.sum(F.when(graded, F.col("weight"))), F.lit(0.0)).alias("_done"),
@@ -151,8 +156,13 @@ ASSESSMENT_WINDOW_SPECS = [(c, (2, 3, 4), ("sum", "avg", "count")) for c in ASSE
 
 
 def assessment_features(assess: DataFrame, eop_cal: DataFrame, weekly: DataFrame) -> DataFrame:
-    """Assessment and course-progress features at period end and each weekly cut-off."""
+    """Assessment and course-progress features at period end and each weekly cut-off.
+
+    Assessments are moved to their student and period before each is repeated for its
+    weekly cut-offs; the repeated rows are summed up where they are.
+    """
     weights = formula_weights(assess.select("formula"))
+    assess = assess.repartition(*KEY)
     eop_rows = assess.join(bounded_broadcast(eop_cal.select("periodo", "cutoff")), "periodo")
     k = KEY + ["cutoff"]
     eop = (assessment_summary(eop_rows, k)
